@@ -421,7 +421,7 @@ FROM rows
 SEQ_NUMBER_BIN_PROFILE_SQL = """
 WITH v AS (SELECT CAST(item_seq_number AS DOUBLE) AS v, deal_probability AS y FROM listings_train
            WHERE item_seq_number IS NOT NULL),
-e AS (SELECT list_distinct(list_sort(quantile_cont(v, [0.00,0.01,0.02,0.03,0.04,0.05,0.06,0.07,0.08,0.09,
+e AS (SELECT list_sort(list_distinct(quantile_cont(v, [0.00,0.01,0.02,0.03,0.04,0.05,0.06,0.07,0.08,0.09,
   0.10,0.11,0.12,0.13,0.14,0.15,0.16,0.17,0.18,0.19,0.20,0.21,0.22,0.23,0.24,0.25,0.26,0.27,0.28,0.29,
   0.30,0.31,0.32,0.33,0.34,0.35,0.36,0.37,0.38,0.39,0.40,0.41,0.42,0.43,0.44,0.45,0.46,0.47,0.48,0.49,
   0.50,0.51,0.52,0.53,0.54,0.55,0.56,0.57,0.58,0.59,0.60,0.61,0.62,0.63,0.64,0.65,0.66,0.67,0.68,0.69,
