@@ -54,3 +54,29 @@ def fold_roles(positioned: DataFrame, n: int, k: int = 3) -> DataFrame:
     x = positioned.select("*", F.explode(F.filter(folds, lambda f: pos < f["hi"])).alias("_f"))
     role = F.when(pos >= F.col("_f.lo"), F.lit("test")).otherwise(F.lit("train"))
     return x.select(*positioned.columns, F.col("_f.fold").alias("fold"), role.alias("role"))
+
+
+def running_totals_desc(df: DataFrame, group: str, order_col: str, sums: list[str], buckets: int = 1024) -> DataFrame:
+    """Inclusive running sums of ``sums`` per ``group`` in descending
+    ``order_col`` (one row per distinct value expected).
+
+    Values are cut into ``buckets`` ranges by approximate quantile boundaries
+    per group; bucket order agrees with value order, so a bucket's starting
+    totals come from a small table of bucket sums, and the window inside a
+    bucket is partitioned by (group, bucket). No group runs in a single task.
+    """
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = df.groupBy(group).agg(F.percentile_approx(order_col, probs, 10 * buckets).alias("_bd"))
+    v = F.col(order_col)
+    b = df.join(small_side(bounds), group, "inner").withColumn(
+        "_bk", F.size(F.filter(F.array_distinct(F.col("_bd")), lambda x: x > v))
+    ).drop("_bd")
+    # _bk = number of boundaries above the value: 0 for the largest values.
+    bsum = b.groupBy(group, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.partitionBy(group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offs = bsum.select(group, "_bk", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    j = b.join(small_side(offs), [group, "_bk"], "inner")
+    within = Window.partitionBy(group, "_bk").orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, 0)
+    return j.select(
+        *df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sums]
+    )

@@ -109,7 +109,7 @@ def price_label_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], "user_type string, x_bin int, y_bin int, listings bigint")
     lo, hi = b["lo"], b["hi"]
     xb = prof.equal_width_bin(F.col("norm_price_log"), F.lit(lo), F.lit((hi - lo) / 20), 20)
-    yb = prof.equal_width_bin(F.col("deal_probability"), F.lit(0.0), F.lit(0.1), 10)
+    yb = F.least(F.greatest(F.floor(F.col("deal_probability") * 10).cast("int"), F.lit(0)), F.lit(9))
     return rows.groupBy("user_type", xb.alias("x_bin"), yb.alias("y_bin")).agg(F.count(F.lit(1)).alias("listings"))
 
 
@@ -403,7 +403,7 @@ WITH {_TRAIN_NORM_CTE},
 b AS (SELECT min(z) AS lo, (max(z) - min(z)) / 20 AS w FROM rows)
 SELECT user_type,
        CASE WHEN w = 0 THEN 0 ELSE least(greatest(CAST(floor((z - lo) / w) AS INTEGER), 0), 19) END AS x_bin,
-       least(greatest(CAST(floor(deal_probability / 0.1) AS INTEGER), 0), 9) AS y_bin,
+       least(greatest(CAST(floor(deal_probability * 10) AS INTEGER), 0), 9) AS y_bin,
        CAST(count(*) AS BIGINT) AS listings
 FROM rows, b GROUP BY ALL
 """
