@@ -20,12 +20,18 @@ from dealcast.functions.dates import HOLIDAYS_2017, calendar_parts, day_of_year,
 
 SPELL_COLUMNS = ["item_id", "activation_date", "date_from", "date_to"]
 
-# The two date-order rules every spell must satisfy.
+# The two date-order rules every spell must satisfy, as (later, earlier) columns.
 DATE_ORDER_RULES = {
-    "date_to_ge_date_from": F.col("date_to") >= F.col("date_from"),
-    "date_from_ge_activation_date": F.col("date_from") >= F.col("activation_date"),
+    "date_to_ge_date_from": ("date_to", "date_from"),
+    "date_from_ge_activation_date": ("date_from", "activation_date"),
 }
 
+
+def _holds(rule: tuple[str, str]):
+    """The rule as a boolean column; a null date makes it false."""
+    later, earlier = rule
+    return F.coalesce(F.col(later) >= F.col(earlier), F.lit(False))
+
 ROLLUP_COLUMNS = [
     "nlisted", "sum_days_online", "mean_days_online", "last_days_online",
     "sum_days_to_publish", "mean_days_to_publish",
@@ -57,7 +63,7 @@ def fill_activation_date(spells: DataFrame) -> DataFrame:
 
 def rule_checks(spells: DataFrame, rules: dict = DATE_ORDER_RULES) -> DataFrame:
     """Add one boolean column per rule; a null date makes its rule fail."""
-    return spells.select("*", *[F.coalesce(expr, F.lit(False)).alias(name) for name, expr in rules.items()])
+    return spells.select("*", *[_holds(rule).alias(name) for name, rule in rules.items()])
 
 
 def constraint_counts(frames: dict[str, DataFrame], rules: dict = DATE_ORDER_RULES) -> DataFrame:
@@ -66,7 +72,7 @@ def constraint_counts(frames: dict[str, DataFrame], rules: dict = DATE_ORDER_RUL
     for name, df in frames.items():
         agg = df.agg(
             F.count(F.lit(1)).alias("rows_checked"),
-            *[F.count_if(~F.coalesce(expr, F.lit(False))).alias(rule) for rule, expr in rules.items()],
+            *[F.count_if(~_holds(r)).alias(name) for name, r in rules.items()],
         )
         stack = ", ".join(f"'{rule}', `{rule}`" for rule in rules)
         out.append(
@@ -89,7 +95,7 @@ def failing_rows(spells: DataFrame, rules: dict = DATE_ORDER_RULES) -> DataFrame
 
 
 def passing_rows(spells: DataFrame, rules: dict = DATE_ORDER_RULES) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [F.coalesce(e, F.lit(False)) for e in rules.values()])
+    cond = reduce(lambda a, b: a & b, [_holds(r) for r in rules.values()])
     return spells.filter(cond)
 
 
