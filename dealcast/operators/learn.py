@@ -178,3 +178,72 @@ def time_series_search(
 def best_trial(trials: list[Trial]) -> Trial:
     scored = [t for t in trials if t.mean_cv_r2 is not None]
     return max(scored, key=lambda t: (t.mean_cv_r2, -t.trial)) if scored else trials[0]
+
+
+@dataclass
+class ShrunkBoosting:
+    """Boosted regression trees: a base score plus ``rate`` times each tree."""
+
+    base: float
+    rate: float
+    trees: list
+    best_round: int
+    rounds: int
+    train_rmse: float | None
+    valid_rmse: float | None
+    history: list
+
+    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
+        out = df.withColumn("prediction", F.lit(self.base))
+        for t in self.trees[: self.best_round]:
+            out = t.setPredictionCol("_t").transform(out)
+            out = out.withColumn("prediction", F.col("prediction") + F.lit(self.rate) * F.col("_t")).drop("_t")
+        return out
+
+
+def shrunk_boosting(
+    labelled: DataFrame,
+    valid_flag: str,
+    rate: float,
+    depth: int,
+    max_rounds: int = 1000,
+    patience: int | None = 25,
+    min_leaf: int = 1,
+    label: str = LABEL,
+    checkpoint_every: int = 10,
+) -> ShrunkBoosting:
+    """Gradient boosting for squared loss with shrinkage on every tree,
+    starting from the training mean, stopped ``patience`` rounds after the
+    best validation RMSE (the model keeps the trees up to that round).
+
+    Each round fits one MLlib regression tree on the training residuals and
+    adds it to the running score of all rows; the running table is persisted
+    each round and checkpointed every ``checkpoint_every`` rounds so lineage
+    stays short."""
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    base = mean_of(labelled.filter(~F.col(valid_flag)), label)
+    data = labelled.select("features", label, valid_flag).withColumn("_f", F.lit(base))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    trees, best, best_err, m = [], 0, float("inf"), 0
+    errs: list[tuple] = []
+    while m < max_rounds:
+        tr = data.filter(~F.col(valid_flag)).withColumn("_r", F.col(label) - F.col("_f"))
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_r", predictionCol="_t", maxDepth=depth,
+                                     minInstancesPerNode=min_leaf, maxMemoryInMB=512, seed=m).fit(tr)
+        trees.append(tree)
+        nxt = tree.transform(data).withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_t")).drop("_t")
+        m += 1
+        nxt = nxt.checkpoint() if m % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        e = {r[valid_flag]: r["e"] for r in nxt.groupBy(valid_flag).agg(
+            F.sqrt(F.avg(F.pow(F.col(label) - F.col("_f"), 2))).alias("e")).collect()}
+        data.unpersist()
+        data = nxt
+        errs.append((e.get(False), e.get(True)))
+        if e.get(True) is not None and e[True] < best_err:
+            best, best_err = m, e[True]
+        if patience is not None and m - best >= patience:
+            break
+    data.unpersist()
+    best = max(best, 1) if patience is not None else m
+    return ShrunkBoosting(base, rate, trees, best, m, errs[best - 1][0], errs[best - 1][1], errs)

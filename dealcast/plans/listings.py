@@ -93,7 +93,7 @@ def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_prices(spark: SparkSession, tables_dir: str, stats: DataFrame | None = None) -> DataFrame:
     """Labelled and test listings with their category price z-scores."""
-    stats = stats if stats is not None else category_price_stats(spark, tables_dir)
+    stats = stats if stats is not None else compute_category_price_stats(spark, tables_dir)
     t = load(spark, tables_dir, "listings_train", "listings_test")
     rows = per.union_tables({k: v.select("item_id", "category_name", "price") for k, v in t.items()}, tag="split")
     return prices.apply_price_stats(rows, stats)
@@ -101,8 +101,10 @@ def normalized_prices(spark: SparkSession, tables_dir: str, stats: DataFrame | N
 
 def listing_price_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and log price z-scores of labelled and test listings against their
-    category, written as ``listing_price_normalization``."""
-    out = normalized_prices(spark, tables_dir).select(
+    category, written as ``listing_price_normalization``; the statistics are
+    fitted once and stored as ``category_price_stats``."""
+    stats = category_price_stats(spark, tables_dir)
+    out = normalized_prices(spark, tables_dir, stats).select(
         "item_id", "split", "cat_price", "cat_std", "norm_price", "norm_price_log", "norm_price_log_filled"
     )
     return store.write_and_reload(spark, out, "listing_price_normalization")

@@ -175,9 +175,16 @@ def tabular_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return finish(spark, "tabular_text_model", model, test)
 
 
-def _forest_from(settings: dict, features: list[str] | None = None) -> Pipeline:
+# The calendar features are three low-cardinality integers; trees deeper than
+# MLlib's default depth only memorise single days.
+CALENDAR_MAX_DEPTH = 5
+
+
+def _forest_from(settings: dict, features: list[str] | None = None, max_depth: int = CALENDAR_MAX_DEPTH) -> Pipeline:
     stages = [VectorAssembler(inputCols=features, outputCol="features")] if features else []
-    return Pipeline(stages=stages + [learn.forest(settings["trees"], settings["feature_fraction"], settings["min_leaf"], settings["bootstrap"])])
+    f = learn.forest(settings["trees"], settings["feature_fraction"], settings["min_leaf"], settings["bootstrap"],
+                     max_depth=max_depth)
+    return Pipeline(stages=stages + [f])
 
 
 def _trials_frame(spark, trials: list[learn.Trial]) -> DataFrame:
@@ -247,73 +254,49 @@ def random_search_boosting(spark: SparkSession, tables_dir: str, n: int = 7, see
 
 
 def boosting_staged_loss(spark: SparkSession, tables_dir: str, rounds: int = 500) -> DataFrame:
-    """Train and test MSE of a boosted-tree model (500 rounds, depth 4, rate
-    0.01, squared loss) after every round, on a seeded 75/25 split."""
+    """Train and test MSE of boosted regression trees (500 rounds, depth 4,
+    rate 0.01, squared loss, starting from the training mean) after every
+    round, on a seeded 75/25 split."""
     pos, _, _ = split_rows(spark, tables_dir)
     rows = complete(pos, TAB_NUMERIC).withColumn("is_split_test", key_sample_flag("item_id", 0.25, 0))
     feats = Pipeline(stages=learn.feature_stages(TAB_NUMERIC, TAB_FLAGS, TAB_CATEGORICAL)).fit(
         rows.filter(~F.col("is_split_test"))
     )
-    data = feats.transform(rows).select("features", LABEL, "is_split_test").cache()
-    train, test = data.filter(~F.col("is_split_test")), data.filter(F.col("is_split_test"))
-    gbt = learn.boosting(rounds, 0.01, 4).fit(train)
-    tr = gbt.evaluateEachIteration(train, "squared")
-    te = gbt.evaluateEachIteration(test, "squared")
-    data.unpersist()
-    out = [(i + 1, float(a), float(b)) for i, (a, b) in enumerate(zip(tr, te))]
+    data = feats.transform(rows).select("features", LABEL, "is_split_test")
+    fit = learn.shrunk_boosting(data, "is_split_test", 0.01, 4, max_rounds=rounds, patience=None)
+    out = [(i + 1, float(a) ** 2, float(b) ** 2) for i, (a, b) in enumerate(fit.history)]
     return store.write_and_reload(
         spark, spark.createDataFrame(out, "round int, train_mse double, test_mse double"), "reports/boosting_staged_loss"
     )
 
 
-def early_stopped_boosting(train: DataFrame, valid: DataFrame, learning_rate: float, depth: int,
-                           max_rounds: int = 1000, patience: int = 25, start: int = 64):
-    """Boosted trees that stop after ``patience`` rounds without a gain in
-    validation RMSE, returning the model of the best round.
-
-    A fit with ``m`` rounds is deterministic and its first rounds are those of
-    any longer fit, so ``m`` doubles until the best round is ``patience``
-    rounds before the end (or ``max_rounds`` is reached); the best round is
-    then refitted alone."""
-    m = min(start, max_rounds)
-    while True:
-        model = learn.boosting(m, learning_rate, depth).fit(train)
-        errs = model.evaluateEachIteration(valid, "squared")
-        best = int(np.argmin(errs)) + 1
-        if m - best >= patience or m >= max_rounds:
-            break
-        m = min(2 * m, max_rounds)
-    if best != m:
-        model = learn.boosting(best, learning_rate, depth).fit(train)
-    return model, best, float(np.sqrt(errs[best - 1]))
-
-
-def text_model(spark: SparkSession, tables_dir: str, learning_rate: float = 0.3, depth: int = 6) -> DataFrame:
+def text_model(spark: SparkSession, tables_dir: str, learning_rate: float = 0.3, depth: int = 6,
+               min_leaf: int = 20) -> DataFrame:
     """Early-stopped boosted trees on the text block, trained on an 80/20
     seeded split of labelled listings; clipped scores of listings_test are
-    written as a submission file."""
+    written as a submission file. Boosting starts from the training mean and
+    shrinks every tree by the learning rate; it stops 25 rounds after the
+    best validation RMSE and scores with the trees up to that round."""
     text = listing_text_features(spark, tables_dir)
     labels = load(spark, tables_dir, "listings_train")["listings_train"].select("item_id", LABEL)
     asm = VectorAssembler(inputCols=TEXT_NUMERIC + TEXT_VECTORS, outputCol="features")
     rows = asm.transform(text).select("item_id", "split", "features")
     lab = rows.filter(F.col("split") == "listings_train").join(labels, "item_id").withColumn(
         "is_valid", key_sample_flag("item_id", 0.2, 0)
-    ).cache()
-    train, valid = lab.filter(~F.col("is_valid")), lab.filter(F.col("is_valid"))
-    model, best, valid_rmse = early_stopped_boosting(train, valid, learning_rate, depth)
-    train_rmse = learn.rmse(model.transform(train))
-    base = learn.constant_rmse(valid, learn.mean_of(train))
+    )
+    fit = learn.shrunk_boosting(lab, "is_valid", learning_rate, depth, min_leaf=min_leaf)
+    base = learn.constant_rmse(lab.filter(F.col("is_valid")), learn.mean_of(lab.filter(~F.col("is_valid"))))
     _write_report(
         spark, "text_model",
-        [("text_model", "train_rmse", train_rmse), ("text_model", "validation_rmse", valid_rmse),
-         ("text_model", "best_round", float(best)), ("text_model", "mean_baseline_rmse", base)],
+        [("text_model", "train_rmse", fit.train_rmse), ("text_model", "validation_rmse", fit.valid_rmse),
+         ("text_model", "best_round", float(fit.best_round)), ("text_model", "rounds_grown", float(fit.rounds)),
+         ("text_model", "mean_baseline_rmse", base)],
         "job string, metric string, value double",
     )
     test = rows.filter(F.col("split") == "listings_test")
-    sub = model.transform(test).select("item_id", clip("prediction", 0.0, 1.0).alias(LABEL))
+    sub = fit.transform(test).select("item_id", clip("prediction", 0.0, 1.0).alias(LABEL))
     path = store.output_path(spark, "submissions", "text_model")
     csv_io.write_csv(sub, path, single_file=True)
-    lab.unpersist()
     return csv_io.read_csv(spark, path, preds_plan.SUBMISSION_SCHEMA)
 
 
@@ -387,7 +370,7 @@ def user_feature_pca(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFr
     day-of-year columns), centred but not scaled. The centring and the
     components are saved as ``models/user_feature_pca``."""
     feats = compute_user_period_features(spark, tables_dir)
-    feats = store.write_and_reload(spark, feats, "user_period_features")
+    feats = store.write_and_reload(spark, feats, "models/user_feature_pca_input")
     cols = pca_columns(feats)
     mean, comps = pca_fit(feats, cols, k)
     model_rows = [(c, float(mean[i]), *[float(comps[j][i]) for j in range(k)]) for i, c in enumerate(cols)]
@@ -399,8 +382,8 @@ def user_feature_pca(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFr
 def cold_start_user_components(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Four history components for every labelled or test user: users with
     period history keep their PCA values; for the others each component is
-    predicted by a 30-tree forest from the user's first listing (category
-    codes and filled normalised log price)."""
+    predicted by a 30-tree forest (depth 4, at least 40 users per leaf) from
+    the user's first listing (category codes and filled normalised log price)."""
     pcs = user_feature_pca(spark, tables_dir, k)
     codes = category_codes(spark, tables_dir)
     norm = normalized_prices(spark, tables_dir).select("item_id", "norm_price_log_filled")
@@ -419,7 +402,7 @@ def cold_start_user_components(spark: SparkSession, tables_dir: str, k: int = 4)
 
     def pipe(target):
         return Pipeline(stages=[VectorAssembler(inputCols=fcols, outputCol="features"),
-                                learn.forest(30, 1.0, 1, True, max_depth=10, seed=0, label=target)])
+                                learn.forest(30, 1.0, 40, True, max_depth=4, seed=0, label=target)])
 
     fit_part, hold = known.filter(~F.col("is_holdout")), known.filter(F.col("is_holdout"))
     report = []
