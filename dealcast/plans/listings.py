@@ -163,7 +163,7 @@ WITH u AS (
   UNION ALL SELECT 3, 'active_test', item_id, user_id, region, city, parent_category_name, category_name,
          param_1, param_2, param_3, title, description, price, item_seq_number, activation_date, user_type FROM active_test),
 one AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY p) AS rn FROM u) WHERE rn = 1),
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY p, user_id NULLS FIRST, region NULLS FIRST, city NULLS FIRST, parent_category_name NULLS FIRST, category_name NULLS FIRST, param_1 NULLS FIRST, param_2 NULLS FIRST, param_3 NULLS FIRST, title NULLS FIRST, description NULLS FIRST, price NULLS FIRST, item_seq_number NULLS FIRST, activation_date NULLS FIRST, user_type NULLS FIRST) AS rn FROM u) WHERE rn = 1),
 r AS (SELECT * REPLACE (coalesce(title, 'na') AS title, coalesce(description, 'na') AS description)
       FROM one WHERE category_name IS NOT NULL),
 st AS (SELECT category_name, avg(ln(price + 1)) AS m, stddev_samp(ln(price + 1)) AS s
