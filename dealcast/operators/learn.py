@@ -214,7 +214,10 @@ def shrunk_boosting(
 ) -> ShrunkBoosting:
     """Gradient boosting for squared loss with shrinkage on every tree,
     starting from the training mean, stopped ``patience`` rounds after the
-    best validation RMSE (the model keeps the trees up to that round).
+    best validation RMSE. The model keeps the trees up to that round; round
+    0, the constant alone, is the best when no tree gains on it. With
+    ``patience`` None every round up to ``max_rounds`` is grown; ``history``
+    holds the train and validation RMSE after each round.
 
     Each round fits one MLlib regression tree on the training residuals and
     adds it to the running score of all rows; the running table is persisted
@@ -225,8 +228,17 @@ def shrunk_boosting(
     base = mean_of(labelled.filter(~F.col(valid_flag)), label)
     data = labelled.select("features", label, valid_flag).withColumn("_f", F.lit(base))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    trees, best, best_err, m = [], 0, float("inf"), 0
-    errs: list[tuple] = []
+
+    def errors(df):
+        return {r[valid_flag]: r["e"] for r in df.groupBy(valid_flag).agg(
+            F.sqrt(F.avg(F.pow(F.col(label) - F.col("_f"), 2))).alias("e")).collect()}
+
+    # Round 0 is the starting constant: boosting keeps no tree that fails to
+    # gain on it.
+    e0 = errors(data)
+    errs: list[tuple] = [(e0.get(False), e0.get(True))]
+    trees, best, m = [], 0, 0
+    best_err = e0.get(True) if e0.get(True) is not None else float("inf")
     while m < max_rounds:
         tr = data.filter(~F.col(valid_flag)).withColumn("_r", F.col(label) - F.col("_f"))
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="_r", predictionCol="_t", maxDepth=depth,
@@ -235,8 +247,7 @@ def shrunk_boosting(
         nxt = tree.transform(data).withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_t")).drop("_t")
         m += 1
         nxt = nxt.checkpoint() if m % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        e = {r[valid_flag]: r["e"] for r in nxt.groupBy(valid_flag).agg(
-            F.sqrt(F.avg(F.pow(F.col(label) - F.col("_f"), 2))).alias("e")).collect()}
+        e = errors(nxt)
         data.unpersist()
         data = nxt
         errs.append((e.get(False), e.get(True)))
@@ -245,5 +256,6 @@ def shrunk_boosting(
         if patience is not None and m - best >= patience:
             break
     data.unpersist()
-    best = max(best, 1) if patience is not None else m
-    return ShrunkBoosting(base, rate, trees, best, m, errs[best - 1][0], errs[best - 1][1], errs)
+    if patience is None:
+        best = m
+    return ShrunkBoosting(base, rate, trees, best, m, errs[best][0], errs[best][1], errs[1:])
