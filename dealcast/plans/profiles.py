@@ -1,5 +1,6 @@
-"""Profiling and descriptive statistics of the listing tables: what the
-reference explored with plots, re-expressed as the numbers behind them."""
+"""Profiling and descriptive statistics of the listing tables: the numbers
+behind the usual exploratory plots (histograms, box plots, violins, scatter
+grids, trend lines), computed as distributed aggregates."""
 
 from __future__ import annotations
 
