@@ -3,6 +3,7 @@ model, as aggregates (no collection of predictions to the driver)."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +37,20 @@ def classification_metrics(
     pairs: DataFrame, threshold: float = 0.5, by: str = "model", score: str = "score", label: str = "y"
 ) -> DataFrame:
     """Accuracy, balanced accuracy, precision, recall, F1, ROC AUC (ties half)
-    and average precision, with the label and score cut at ``threshold``."""
+    and average precision, with the label and score cut at ``threshold``.
+
+    One aggregate to positives and negatives per (model, distinct score)
+    feeds both the confusion counts and the ranking metrics."""
     pos = F.col(label) >= F.lit(threshold)
+    per_score = pairs.groupBy(by, score).agg(
+        F.count_if(pos).alias("p"), F.count_if(~pos).alias("q"), F.count(F.lit(1)).alias("a")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     pred = F.col(score) >= F.lit(threshold)
-    conf = pairs.groupBy(by).agg(
-        F.count_if(pos & pred).alias("tp"),
-        F.count_if(~pos & pred).alias("fp"),
-        F.count_if(~pos & ~pred).alias("tn"),
-        F.count_if(pos & ~pred).alias("fn"),
+    conf = per_score.groupBy(by).agg(
+        F.sum(F.when(pred, F.col("p")).otherwise(0)).alias("tp"),
+        F.sum(F.when(pred, F.col("q")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pred, F.col("q")).otherwise(0)).alias("tn"),
+        F.sum(F.when(~pred, F.col("p")).otherwise(0)).alias("fn"),
     )
     tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
     precision = safe_ratio(tp, tp + fp)
@@ -57,10 +64,6 @@ def classification_metrics(
         recall.alias("recall"),
         safe_ratio(2 * precision * recall, precision + recall).alias("f1"),
     )
-    # Ranking metrics from counts per distinct score, in descending score order.
-    per_score = pairs.groupBy(by, score).agg(
-        F.count_if(pos).alias("p"), F.count_if(~pos).alias("q"), F.count(F.lit(1)).alias("a")
-    )
     cum = running_totals_desc(per_score, by, score, ["p", "a"])
     totals = cum.groupBy(by).agg(
         F.sum("p").alias("P"),

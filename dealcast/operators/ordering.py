@@ -58,20 +58,23 @@ def fold_roles(positioned: DataFrame, n: int, k: int = 3) -> DataFrame:
 
 def running_totals_desc(df: DataFrame, group: str, order_col: str, sums: list[str], buckets: int = 1024) -> DataFrame:
     """Inclusive running sums of ``sums`` per ``group`` in descending
-    ``order_col`` (one row per distinct value expected).
+    ``order_col`` (one row per distinct value and group expected).
 
-    Values are cut into ``buckets`` ranges by approximate quantile boundaries
-    per group; bucket order agrees with value order, so a bucket's starting
-    totals come from a small table of bucket sums, and the window inside a
-    bucket is partitioned by (group, bucket). No group runs in a single task.
+    Values are cut into about ``buckets`` ranges at approximate quantiles of
+    the whole column (a binary search per row); bucket order agrees with
+    value order, so a bucket's starting totals come from a small table of
+    bucket sums, and the window inside a bucket is partitioned by (group,
+    bucket). No group runs in a single task.
     """
-    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = df.groupBy(group).agg(F.percentile_approx(order_col, probs, 10 * buckets).alias("_bd"))
-    v = F.col(order_col)
-    b = df.join(small_side(bounds), group, "inner").withColumn(
-        "_bk", F.size(F.filter(F.array_distinct(F.col("_bd")), lambda x: x > v))
-    ).drop("_bd")
-    # _bk = number of boundaries above the value: 0 for the largest values.
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(order_col, probs, 10 * buckets).alias("q")).first()["q"] or []
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    nb = len(splits) - 1
+    b = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bi").transform(df)
+    # _bk counts buckets from the top: 0 holds the largest values.
+    b = b.withColumn("_bk", (F.lit(nb - 1) - F.col("_bi")).cast("int")).drop("_bi")
     bsum = b.groupBy(group, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offs = bsum.select(group, "_bk", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums])

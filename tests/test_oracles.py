@@ -33,12 +33,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sql, sf_dir)
 
 
-ODD = [c for c in CASES if c.id.split(".")[1] in {
-    "user_period_features", "item_period_rollup", "clean_listings", "listing_price_normalization",
-    "category_report", "key_profile", "null_profile", "description_tfidf", "weighted_blend",
-    "deal_classification_metrics", "time_series_folds", "category_codes", "listing_one_hot",
-    "lemmatized_titles", "price_box_stats", "user_listing_summary", "prediction_matrix",
-}]
+ODD = CASES
 
 
 @pytest.mark.parametrize("job, sql", ODD)
