@@ -425,6 +425,26 @@ def cold_start_user_components(spark: SparkSession, tables_dir: str, k: int = 4)
     return store.write_and_reload(spark, have.unionByName(imputed), "cold_start_user_components")
 
 
+def periods_model(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """The periods base model: a 30-tree forest predicting deal probability
+    from the owner's four history components (PCA of the user period
+    features; predicted from the first listing for owners without history).
+    Trains on labelled listings before the time holdout whose owners have real
+    history, reports the holdout RMSE, and scores listings_test."""
+    comps = cold_start_user_components(spark, tables_dir, k)
+    pcs = [f"pc_{j}" for j in range(k)]
+    pos, test, n = split_rows(spark, tables_dir)
+    labelled = pos.select("item_id", "user_id", LABEL, "is_test").join(comps, "user_id", "inner")
+    train = labelled.filter(~F.col("is_test") & ~F.col("imputed"))
+    holdout = labelled.filter(F.col("is_test"))
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=pcs, outputCol="features"),
+                            learn.forest(30, 1.0, 1, True, max_depth=10, seed=13)])
+    model = pipe.fit(train)
+    _holdout_report(spark, "periods_model", model, holdout, learn.mean_of(train), train.count())
+    scored_rows = test.select("item_id", "user_id").join(comps, "user_id", "inner")
+    return finish(spark, "periods_model", model, scored_rows)
+
+
 # ---------------------------------------------------------------------------
 # Scoring with a saved model
 
