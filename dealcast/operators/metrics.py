@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealcast.functions.numeric import safe_ratio
 from dealcast.operators.ordering import running_totals_desc
+from dealcast.operators.quantiles import exact_quantiles_wide
 
 
 def regression_metrics(pairs: DataFrame, by: str = "model", score: str = "score", label: str = "y") -> DataFrame:
@@ -20,8 +21,9 @@ def regression_metrics(pairs: DataFrame, by: str = "model", score: str = "score"
         F.sum(err * err).alias("sse"),
         (F.var_pop(label) * F.count(F.lit(1))).alias("sst"),
         F.avg(F.abs(err)).alias("mae"),
-        F.median(F.abs(err)).alias("median_ae"),
     )
+    med = exact_quantiles_wide(pairs.select(by, F.abs(err).alias("_ae")), [by], "_ae", {"median_ae": 0.5})
+    g = g.join(med, by, "left")
     return g.select(
         by,
         "n",

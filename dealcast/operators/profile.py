@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.operators.quantiles import exact_quantiles, exact_quantiles_wide
 from dealcast.operators.relational import small_side
 
 
@@ -92,10 +93,9 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int) -> Da
 def box_stats(values: DataFrame, by: str, col: str) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the last values within
     1.5 IQR of the quartiles, and the outlier count, per group."""
-    q = values.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs")
-    )
-    q = q.select(by, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
+    counts = values.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+    qs = exact_quantiles_wide(values, [by], col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = counts.join(qs, counts[by].eqNullSafe(qs[by]), "inner").select(counts[by], "n", "q1", "median", "q3")
     fences = q.select(
         by, "n", "q1", "median", "q3",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
@@ -145,9 +145,8 @@ def kernel_density_grid(values: DataFrame, by: str, col: str, points: int = 64)
 
 def quantile_edges(values: DataFrame, col: str, q: int) -> list[float]:
     """Distinct k/q quantile edges (linear interpolation), k = 0..q."""
-    probs = F.array(*[F.lit(k / q) for k in range(q + 1)])
-    row = values.agg(F.percentile(col, probs).alias("e")).first()
-    edges = row["e"] or []
+    rows = exact_quantiles(values, [], col, [k / q for k in range(q + 1)]).collect()
+    edges = [r["value"] for r in sorted(rows, key=lambda r: r["q"])]
     out: list[float] = []
     for e in edges:
         if not out or e != out[-1]:

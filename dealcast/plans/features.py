@@ -11,6 +11,7 @@ from dealcast.functions.dates import calendar_parts
 from dealcast.operators import encode as enc
 from dealcast.operators import ordering as order
 from dealcast.operators import periods as per
+from dealcast.operators.quantiles import exact_scalar_quantile
 from dealcast.operators.relational import scalar_row, small_side
 from dealcast.operators.sampling import key_sample_flag, sql_key_uniform
 from dealcast.plans.common import load, sql_calendar_parts
@@ -32,13 +33,8 @@ def listing_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill sequence number, price and user type gaps with statistics of the
     labelled table: exact median, mean and most frequent value."""
     train = load(spark, tables_dir, "listings_train")["listings_train"]
-    s = scalar_row(
-        train.agg(
-            F.median("item_seq_number").alias("seq"),
-            F.avg("price").alias("price"),
-            F.mode("user_type", True).alias("ut"),
-        )
-    )
+    s = scalar_row(train.agg(F.avg("price").alias("price"), F.mode("user_type", True).alias("ut")))
+    s["seq"] = exact_scalar_quantile(train, "item_seq_number", 0.5)
     rows = labelled_and_test(spark, tables_dir, ["item_id", "item_seq_number", "price", "user_type"])
     return rows.select(
         "item_id",

@@ -10,6 +10,7 @@ from dealcast.functions.numeric import log_price
 from dealcast.operators import owners as own
 from dealcast.operators import periods as per
 from dealcast.operators import prices
+from dealcast.operators.quantiles import exact_scalar_quantile
 from dealcast.operators.relational import scalar_row
 from dealcast.operators.sampling import key_sample_flag, sql_key_uniform
 from dealcast.plans.common import listing_tables, load
@@ -51,9 +52,8 @@ def compute_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.join(stats, "category_name", "left").withColumn(
         "price_norm", F.coalesce(F.try_divide(log_price("price") - F.col("m"), F.col("s")), F.lit(0.0))
     )
-    fill = scalar_row(
-        rows.agg(F.median("item_seq_number").alias("seq"), F.mode("user_type", True).alias("ut"))
-    )
+    fill = scalar_row(rows.agg(F.mode("user_type", True).alias("ut")))
+    fill["seq"] = exact_scalar_quantile(rows, "item_seq_number", 0.5)
     rows = rows.select(
         *[c for c in rows.columns if c not in ("item_seq_number", "user_type", "m", "s")],
         F.coalesce(F.col("item_seq_number").cast("double"), F.lit(fill.get("seq"))).alias("item_seq_number"),

@@ -30,6 +30,7 @@ from dealcast.functions.numeric import clip
 from dealcast.operators import learn
 from dealcast.operators import ordering as order
 from dealcast.operators import periods as per
+from dealcast.operators.quantiles import exact_scalar_quantile
 from dealcast.operators.relational import first_per_key
 from dealcast.operators.sampling import key_sample_flag
 from dealcast.plans import predictions as preds_plan
@@ -521,7 +522,7 @@ def _score(df: DataFrame, scoring: str, label: str) -> float | None:
     if scoring == "neg_mean_absolute_error":
         return -df.agg(F.avg(F.abs(y - p))).first()[0]
     if scoring == "neg_median_absolute_error":
-        return -df.agg(F.median(F.abs(y - p))).first()[0]
+        return -exact_scalar_quantile(df.select(F.abs(y - p).alias("_ae")), "_ae", 0.5)
     if scoring == "accuracy":
         return df.agg(F.avg((y == p).cast("double"))).first()[0]
     raise preds_plan.UnknownScorer(f"unsupported scorer for the search: {scoring}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealcast.functions.numeric import log_price
 from dealcast.operators import periods as per
 from dealcast.operators import profile as prof
+from dealcast.operators.quantiles import exact_quantiles_wide
 from dealcast.operators.relational import first_per_key, ranked_top, scalar_row
 from dealcast.plans.common import listing_tables, load, period_tables
 from dealcast.plans.listings import normalized_prices
@@ -57,19 +58,16 @@ def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_quantiles_by_yday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label count, mean, extremes and quartiles per activation day of year."""
-    df = _train(spark, tables_dir)
-    qs = F.percentile("deal_probability", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    g = df.groupBy(F.dayofyear("activation_date").alias("yday")).agg(
+    df = _train(spark, tables_dir).select(F.dayofyear("activation_date").alias("yday"), "deal_probability")
+    g = df.groupBy("yday").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("deal_probability").alias("mean"),
         F.min("deal_probability").alias("min"),
         F.max("deal_probability").alias("max"),
-        qs.alias("qs"),
-    )
-    return g.select(
-        "yday", "n", "mean", "min", "max",
-        F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q75"),
     )
+    qs = exact_quantiles_wide(df, ["yday"], "deal_probability", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    j = g.join(qs, g["yday"].eqNullSafe(qs["yday"]), "left")
+    return j.select(g["yday"], "n", "mean", "min", "max", "q25", "median", "q75")
 
 
 def log_price_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:

@@ -177,3 +177,19 @@ def test_unknown_scorer_fails(spark):
                                    "trial_id long, search_id long, scoring string, family string, candidate string, cv_score double")
     with pytest.raises(UnknownScorer):
         leaderboard(trials)
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from dealcast.operators.quantiles import exact_quantiles
+
+    rng = np.random.RandomState(0)
+    rows = [(int(g), float(v)) for g, v in zip(rng.randint(0, 3, 3000), np.round(rng.exponential(size=3000), 2))]
+    rows += [(3, 5.0), (4, 1.0), (4, 2.0)]
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.33]
+    got = {(r.g, r.q): r.value for r in exact_quantiles(spark.createDataFrame(rows, "g int, x double"), ["g"], "x", probs).collect()}
+    for g in range(5):
+        xs = np.array([v for gg, v in rows if gg == g])
+        for q in probs:
+            assert math.isclose(got[(g, q)], float(np.quantile(xs, q)), abs_tol=1e-9)
