@@ -86,6 +86,19 @@ def constraint_counts(frames: dict[str, DataFrame], rules: dict = DATE_ORDER_RUL
     return res.select("table_name", "rule", "rows_checked", F.col("rows_failing").cast("bigint"))
 
 
+class ConstraintViolation(ValueError):
+    """Rows break a date-order rule and the caller asked to fail."""
+
+
+def assert_date_order(frames: dict[str, DataFrame], rules: dict = DATE_ORDER_RULES) -> DataFrame:
+    """The per-table, per-rule counts; raise if any row fails a rule."""
+    counts = constraint_counts(frames, rules)
+    bad = [(r["table_name"], r["rule"], r["rows_failing"]) for r in counts.filter(F.col("rows_failing") > 0).collect()]
+    if bad:
+        raise ConstraintViolation(f"rows break date order: {bad}")
+    return counts
+
+
 def failing_rows(spells: DataFrame, rules: dict = DATE_ORDER_RULES) -> DataFrame:
     """Each row that breaks a rule, once per rule it breaks, with the rule name."""
     checked = rule_checks(spells, rules)

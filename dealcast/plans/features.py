@@ -89,10 +89,18 @@ def listing_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 LABEL_KINDS = {"region": "region", "parent_category_name": "parent_category", "category_name": "category"}
 
 
-def listing_label_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
+class MissingGloss(KeyError):
+    """A label has no glossary entry and the caller asked to fail."""
+
+
+def listing_label_translation(spark: SparkSession, tables_dir: str, on_missing: str = "null") -> DataFrame:
     """English names of region, section and category of labelled listings.
     Labels without a gloss are written, with their kind, to
-    ``reports/listing_label_translation_missing``."""
+    ``reports/listing_label_translation_missing``; ``on_missing`` decides what
+    their rows get: ``null`` (default), ``keep`` (the original label) or
+    ``raise`` (fail the job)."""
+    if on_missing not in ("null", "keep", "raise"):
+        raise ValueError(f"on_missing must be null, keep or raise, not {on_missing!r}")
     t = load(spark, tables_dir, "listings_train", "glossary")
     df, gl = t["listings_train"], t["glossary"]
     out = df.select("item_id", *LABEL_KINDS)
@@ -107,6 +115,12 @@ def listing_label_translation(spark: SparkSession, tables_dir: str) -> DataFrame
         tag="kind",
     ).distinct()
     store.write_parquet(missing, store.output_path(spark, "reports", "listing_label_translation_missing"))
+    if on_missing == "raise":
+        gaps = spark.read.parquet(store.output_path(spark, "reports", "listing_label_translation_missing")).limit(20).collect()
+        if gaps:
+            raise MissingGloss(f"labels without a gloss: {[(r.kind, r.label) for r in gaps]}")
+    if on_missing == "keep":
+        return out.select("item_id", *[F.coalesce(f"{c}_en", c).alias(f"{c}_en") for c in LABEL_KINDS])
     return out.select("item_id", *[f"{c}_en" for c in LABEL_KINDS])
 
 

@@ -131,9 +131,15 @@ def sample_by_key(spark: SparkSession, tables_dir: str, fraction: float = 0.1, s
 
 
 def listings_under_price(spark: SparkSession, tables_dir: str, n: float = 100000) -> DataFrame:
-    """Labelled listings priced below ``n``; the filter reaches the Parquet scan."""
+    """Labelled listings priced below ``n``, as a SQL query over a temporary
+    view; the filter and the projection reach the Parquet scan."""
     df = load(spark, tables_dir, "listings_train")["listings_train"]
-    return df.filter(F.col("price") < F.lit(float(n))).select("item_id", "category_name", "price", "deal_probability")
+    view = f"listings_train_{abs(hash(tables_dir)) % 10**8}"
+    df.createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT item_id, category_name, price, deal_probability FROM {view} WHERE price < :n",
+        args={"n": float(n)},
+    )
 
 
 # ---------------------------------------------------------------------------
