@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.functions.numeric import log_price
-from dealcast.operators import owners as own
 from dealcast.operators import periods as per
 from dealcast.operators import prices
 from dealcast.operators.quantiles import exact_scalar_quantile
@@ -15,7 +14,7 @@ from dealcast.operators.relational import scalar_row
 from dealcast.operators.sampling import key_sample_flag, sql_key_uniform
 from dealcast.plans.common import listing_tables, load
 from dealcast.sources import csv_io, store
-from dealcast.sources.tables import ALL_LISTING_COLUMNS, LISTING_TABLES, SCHEMAS
+from dealcast.sources.tables import ALL_LISTING_COLUMNS, SCHEMAS
 
 
 def all_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ stop replaces partial output instead of appending to it.
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +46,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -73,7 +68,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
