@@ -3,7 +3,6 @@ model, as aggregates (no collection of predictions to the driver)."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def classification_metrics(
     pos = F.col(label) >= F.lit(threshold)
     per_score = pairs.groupBy(by, score).agg(
         F.count_if(pos).alias("p"), F.count_if(~pos).alias("q"), F.count(F.lit(1)).alias("a")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     pred = F.col(score) >= F.lit(threshold)
     conf = per_score.groupBy(by).agg(
         F.sum(F.when(pred, F.col("p")).otherwise(0)).alias("tp"),

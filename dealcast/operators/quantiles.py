@@ -30,6 +30,8 @@ def exact_quantiles(df: DataFrame, by: list[str], col: str, probs: list[float])
         .select(grp.alias("_grp"), F.col(col).cast("double").alias("_v"))
         .groupBy("_grp", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        # Later steps read this table several times: cut the lineage once.
+        .checkpoint()
     )
     n = vals.groupBy("_grp").agg(F.sum("_c").alias("_n"))
     cum = running_totals_desc(vals, "_grp", "_v", ["_c"])
