@@ -22,7 +22,7 @@ def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd", lenient: bool = False)
     """Text to date. Strict parsing fails the job on a malformed value (ANSI
     mode); lenient parsing gives null instead."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(c, F.lit(fmt)) if lenient else F.to_date(c, fmt)
+    return F.try_to_date(c, fmt) if lenient else F.to_date(c, fmt)
 
 
 def format_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:

@@ -193,3 +193,37 @@ def test_exact_quantiles_match_numpy(spark):
         xs = np.array([v for gg, v in rows if gg == g])
         for q in probs:
             assert math.isclose(got[(g, q)], float(np.quantile(xs, q)), abs_tol=1e-9)
+
+
+def test_csv_null_tokens_and_projection(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from dealcast.sources.csv_io import COMMON_NULL_TOKENS, read_csv
+
+    path = tmp_path / "in"
+    path.mkdir()
+    (path / "part.csv").write_text('id,t,p\n1,NA,1.5\n2,na,\n3,"",2\n4,NaN,3\n', encoding="utf-8")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("t", T.StringType()),
+                           T.StructField("p", T.DoubleType())])
+    got = {r.id: r.t for r in read_csv(spark, str(path), schema, null_tokens=COMMON_NULL_TOKENS, columns=["id", "t"]).collect()}
+    # "na" is not a null token; a quoted empty string is one.
+    assert got == {"1": None, "2": "na", "3": None, "4": None}
+
+
+def test_parse_date_strict_and_lenient(spark):
+    from dealcast.functions.dates import parse_date
+
+    df = spark.createDataFrame([("2017-03-08",), ("bad",)], "s string")
+    assert [r[0] for r in df.select(parse_date("s", lenient=True)).collect()] == [D("2017-03-08"), None]
+    with pytest.raises(Exception):
+        df.select(parse_date("s")).collect()
+
+
+def test_assert_date_order_raises(spark):
+    s = spark.createDataFrame([("X", D("2017-01-05"), D("2017-01-04"), D("2017-01-06"))],
+                              "item_id string, activation_date date, date_from date, date_to date")
+    with pytest.raises(periods.ConstraintViolation):
+        periods.assert_date_order({"t": s})
+    ok = spark.createDataFrame([("X", D("2017-01-01"), D("2017-01-04"), D("2017-01-06"))],
+                               "item_id string, activation_date date, date_from date, date_to date")
+    assert periods.assert_date_order({"t": ok}).count() == 2
