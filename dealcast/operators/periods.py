@@ -114,8 +114,13 @@ def passing_rows(spells: DataFrame, rules: dict = DATE_ORDER_RULES) -> DataFrame
 
 def prepare_spells(periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exact repeats count once; a null activation date takes ``date_from``.
-    Returns (valid spells, quarantined rows with the rule they break)."""
-    filled = fill_activation_date(periods.select(*SPELL_COLUMNS).distinct())
+    Returns (valid spells, quarantined rows with the rule they break).
+
+    Rows are hash-partitioned by ``item_id`` before removing repeats: that one
+    shuffle also serves the per-item rollup, which would otherwise shuffle the
+    spells a second time. Row-level filters still run before it."""
+    spells = periods.select(*SPELL_COLUMNS).repartition("item_id")
+    filled = fill_activation_date(spells.distinct())
     return passing_rows(filled), failing_rows(filled)
 
 

@@ -12,7 +12,7 @@ from dealcast.functions.numeric import log_price
 from dealcast.operators import periods as per
 from dealcast.operators import profile as prof
 from dealcast.operators.quantiles import exact_quantiles_wide
-from dealcast.operators.relational import first_per_key, ranked_top, scalar_row
+from dealcast.operators.relational import first_per_key, ranked_top, scalar_row, small_side
 from dealcast.plans.common import listing_tables, load, period_tables
 from dealcast.plans.listings import normalized_prices
 
@@ -166,7 +166,7 @@ def distinct_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     est = rows.groupBy("region").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
     small = est.filter(F.col("est") < exact_below).select("region")
     exact = (
-        rows.join(F.broadcast(small), rows["region"].eqNullSafe(small["region"]), "left_semi")
+        rows.join(small_side(small), rows["region"].eqNullSafe(small["region"]), "left_semi")
         .groupBy("region")
         .agg(F.count_distinct("user_id").alias("exact"))
     )
