@@ -26,6 +26,16 @@ from dealcast.operators.ordering import fold_roles
 LABEL = "deal_probability"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Training rows over at least as many partitions as the cluster runs
+    tasks at once. MLlib's tree learners make one task per input partition in
+    each pass, so a table stored as a few files would otherwise train on a few
+    cores. Tables that already have enough partitions are left as they are
+    (no shuffle)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def feature_stages(numeric: list[str], flags: list[str], categorical: list[str], vectors: list[str] = ()) -> list:
     """Mean imputation of numeric columns (fitted on training rows), one-hot
     indicators of categorical levels seen in training (null or unseen: all
@@ -60,6 +70,7 @@ def forest(num_trees: int = 200, feature_fraction: float = 0.2, min_leaf: int =
         subsamplingRate=1.0,
         maxDepth=max_depth,
         maxMemoryInMB=1024,
+        cacheNodeIds=True,
         seed=seed,
     )
 
@@ -149,7 +160,7 @@ def time_series_search(
 ) -> list[Trial]:
     """Mean R2 of each setting over ``k`` expanding folds: fold i fits on
     positions before its test block only, so no fit sees the future."""
-    folds = fold_roles(positioned, n_rows, k).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = spread(fold_roles(positioned, n_rows, k)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folds.count()
 
@@ -226,7 +237,7 @@ def shrunk_boosting(
     from pyspark.ml.regression import DecisionTreeRegressor
 
     base = mean_of(labelled.filter(~F.col(valid_flag)), label)
-    data = labelled.select("features", label, valid_flag).withColumn("_f", F.lit(base))
+    data = spread(labelled.select("features", label, valid_flag).withColumn("_f", F.lit(base)))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
 
     def errors(df):

@@ -93,10 +93,15 @@ def split_rows(spark: SparkSession, tables_dir: str, extra: DataFrame | None = N
     rows = listing_rows(spark, tables_dir)
     if extra is not None:
         rows = rows.join(extra, "item_id", "left")
+    # A model job reads these rows many times (feature fits, every pass of
+    # the learner, holdout scoring, the reload check). Writing them once to
+    # the checkpoint folder stops each pass from recomputing the joins and
+    # windows above, and survives the loss of an executor.
+    rows = rows.checkpoint()
     train = rows.filter(F.col("split") == "listings_train")
     test = rows.filter(F.col("split") == "listings_test")
     n = train.count()
-    pos = order.holdout_flags(order.with_positions(train, "activation_date", "item_id"), n, 4)
+    pos = order.holdout_flags(order.with_positions(train, "activation_date", "item_id"), n, 4).checkpoint()
     return pos, test, n
 
 
@@ -152,7 +157,7 @@ def _holdout_report(spark, job, model, holdout: DataFrame, train_mean: float, n_
 
 def fit_tabular(spark: SparkSession, tables_dir: str, extra: DataFrame | None = None, vectors=(), numeric_extra=()):
     pos, test, n = split_rows(spark, tables_dir, extra)
-    train = complete(pos.filter(~F.col("is_test")), TAB_NUMERIC + list(numeric_extra))
+    train = learn.spread(complete(pos.filter(~F.col("is_test")), TAB_NUMERIC + list(numeric_extra)))
     model = tabular_pipeline(vectors=vectors, numeric_extra=numeric_extra).fit(train)
     return model, pos, train, test
 
@@ -206,7 +211,7 @@ def activation_date_model(spark: SparkSession, tables_dir: str, n: int = 20, see
     draws = learn.draw_settings(FOREST_SPACE, n, seed)
     trials = learn.time_series_search(train, n_train, lambda s: _forest_from(s, CAL_FEATURES), draws)
     best = learn.best_trial(trials)
-    model = _forest_from(best.settings, CAL_FEATURES).fit(train)
+    model = _forest_from(best.settings, CAL_FEATURES).fit(learn.spread(train))
     store.write_parquet(_trials_frame(spark, trials), store.output_path(spark, "reports", "activation_date_model_trials"))
     imp = learn.named_importances(model, CAL_FEATURES)
     store.write_parquet(
@@ -230,7 +235,7 @@ def random_search_forest(spark: SparkSession, tables_dir: str, n: int = 20, seed
     draws = learn.draw_settings(FOREST_SPACE, n, seed)
     trials = learn.time_series_search(rows, n_all, lambda s: tabular_pipeline(s), draws)
     best = learn.best_trial(trials)
-    model = tabular_pipeline(best.settings).fit(rows)
+    model = tabular_pipeline(best.settings).fit(learn.spread(rows))
     model.write().overwrite().save(store.output_path(spark, "models", "random_search_forest"))
     return store.write_and_reload(spark, _trials_frame(spark, trials), "reports/random_search_forest")
 
@@ -249,7 +254,7 @@ def random_search_boosting(spark: SparkSession, tables_dir: str, n: int = 7, see
     draws = learn.draw_settings(BOOSTING_SPACE, n, seed)
     trials = learn.time_series_search(rows, n_all, boosting_pipeline, draws)
     best = learn.best_trial(trials)
-    model = boosting_pipeline(best.settings).fit(rows)
+    model = boosting_pipeline(best.settings).fit(learn.spread(rows))
     finish(spark, "random_search_boosting", model, test)
     return store.write_and_reload(spark, _trials_frame(spark, trials), "reports/random_search_boosting")
 
@@ -316,7 +321,7 @@ def stacked_ensemble(spark: SparkSession, tables_dir: str, seed: int = 45) -> Da
     train, held = lab.filter(~F.col("is_test")), lab.filter(F.col("is_test"))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=models, outputCol="features"),
                             learn.forest(20, 1.0, 1, True, max_depth=10, seed=seed)])
-    model = pipe.fit(train)
+    model = pipe.fit(learn.spread(train))
     rows = [("stacked_ensemble", "stack_rmse", learn.rmse(model.transform(held))),
             ("stacked_ensemble", "mean_baseline_rmse", learn.constant_rmse(held, learn.mean_of(train)))]
     rows += [("stacked_ensemble", f"{c}_rmse", learn.rmse(held, pred=c)) for c in models]
@@ -398,7 +403,8 @@ def cold_start_user_components(spark: SparkSession, tables_dir: str, k: int = 4)
         "user_id", *[F.col(c).cast("double").alias(c) for c in code_cols], "norm_price_log_filled"
     )
     fcols = code_cols + ["norm_price_log_filled"]
-    known = feats.join(pcs, "user_id", "inner").withColumn("is_holdout", key_sample_flag("user_id", 0.2, 0)).cache()
+    known = learn.spread(feats.join(pcs, "user_id", "inner").withColumn("is_holdout", key_sample_flag("user_id", 0.2, 0)))
+    known = known.cache()
     targets = [f"pc_{j}" for j in range(k)]
 
     def pipe(target):
@@ -440,7 +446,7 @@ def periods_model(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame
     holdout = labelled.filter(F.col("is_test"))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=pcs, outputCol="features"),
                             learn.forest(30, 1.0, 1, True, max_depth=10, seed=13)])
-    model = pipe.fit(train)
+    model = pipe.fit(learn.spread(train))
     _holdout_report(spark, "periods_model", model, holdout, learn.mean_of(train), train.count())
     scored_rows = test.select("item_id", "user_id").join(comps, "user_id", "inner")
     return finish(spark, "periods_model", model, scored_rows)
@@ -561,7 +567,7 @@ def auto_model_search(
     rows = rows.withColumn("deal_class", (F.col(LABEL) >= 0.5).cast("double"))
     feats = Pipeline(stages=learn.feature_stages(TAB_NUMERIC, TAB_FLAGS, TAB_CATEGORICAL)).fit(rows)
     data = feats.transform(rows).select("item_id", "position", "features", LABEL, "deal_class")
-    folds = order.fold_roles(data, n_all, k).cache()
+    folds = learn.spread(order.fold_roles(data, n_all, k)).cache()
     folds.count()
     rng = np.random.RandomState(seed)
     families = sorted(space)
@@ -595,7 +601,7 @@ def auto_model_search(
     scored = [t for t in trials if t[3] is not None]
     best = max(scored, key=lambda t: (t[3], -t[0])) if scored else None
     if best is not None:
-        final = best[2].fit(data)
+        final = best[2].fit(learn.spread(data))
         final.write().overwrite().save(store.output_path(spark, "models", "auto_model_search"))
     out = [
         (t[0], 0, scoring, t[1], _candidate_text(t[1], t[2]), t[3], float(t[4]), best is not None and t[0] == best[0])

@@ -152,6 +152,46 @@ def user_listing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def label_mean_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean deal probability against the period history behind a listing.
+
+    Rows with ``grouping`` 'nlisted' hold, per number of valid spells of the
+    listing, the labelled listings with spells (``rows``) and their mean
+    label. Rows with 'nitems' first average the label over each owner's
+    labelled listings, then hold, per owner item count with spells, the owners
+    (``rows``) and the mean of their means, so prolific owners weigh once.
+    The 'all' row is the mean over every labelled listing (``value`` null).
+    Listings without a label are left out throughout.
+    """
+    labelled = (
+        load(spark, tables_dir, "listings_train")["listings_train"]
+        .select("item_id", "user_id", "deal_probability")
+        .filter(F.col("deal_probability").isNotNull())
+    )
+    valid = spells_with_quarantine(spark, tables_dir, "label_mean_by_history")
+    items = per.item_rollup(valid)
+    owners = own.item_owner_map(listing_tables(spark, tables_dir))
+    users = per.user_means(items, owners).select("user_id", "nitems")
+
+    def summary(df: DataFrame, grouping: str, value) -> DataFrame:
+        return df.groupBy(value.alias("value")).agg(
+            F.count(F.lit(1)).alias("rows"), F.avg("y").alias("mean_deal_probability")
+        ).select(F.lit(grouping).alias("grouping"), F.col("value").cast("bigint"), "rows", "mean_deal_probability")
+
+    y = F.col("deal_probability").alias("y")
+    by_spells = labelled.join(items.select("item_id", "nlisted"), "item_id", "inner").select("nlisted", y)
+    per_owner = labelled.groupBy("user_id").agg(F.avg("deal_probability").alias("y"))
+    by_items = per_owner.join(users, "user_id", "inner")
+    overall = labelled.agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("deal_probability").alias("mean_deal_probability")
+    ).select(F.lit("all").alias("grouping"), F.lit(None).cast("bigint").alias("value"), "rows", "mean_deal_probability")
+    return (
+        summary(by_spells, "nlisted", F.col("nlisted"))
+        .unionByName(summary(by_items, "nitems", F.col("nitems")))
+        .unionByName(overall)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return, used by the tests.
 
@@ -311,3 +351,18 @@ SELECT pu.user_id, CAST(train_items AS BIGINT) AS train_items, CAST(test_items A
        CAST(coalesce(spells, 0) AS BIGINT) AS spells, first_activation, last_activation
 FROM pu LEFT JOIN h ON pu.user_id = h.user_id
 """
+
+LABEL_MEAN_BY_HISTORY_SQL = f"""
+WITH items AS ({ITEM_PERIOD_ROLLUP_SQL}),
+users AS ({USER_PERIOD_FEATURES_SQL}),
+lab AS (SELECT item_id, user_id, deal_probability AS y FROM listings_train WHERE deal_probability IS NOT NULL),
+owner_means AS (SELECT user_id, avg(y) AS y FROM lab GROUP BY user_id)
+SELECT 'nlisted' AS grouping, CAST(i.nlisted AS BIGINT) AS value, CAST(count(*) AS BIGINT) AS rows,
+       avg(l.y) AS mean_deal_probability
+FROM lab l JOIN items i ON l.item_id = i.item_id GROUP BY i.nlisted
+UNION ALL
+SELECT 'nitems', CAST(u.nitems AS BIGINT), CAST(count(*) AS BIGINT), avg(m.y)
+FROM owner_means m JOIN users u ON m.user_id = u.user_id GROUP BY u.nitems
+UNION ALL
+SELECT 'all', CAST(NULL AS BIGINT), CAST(count(*) AS BIGINT), avg(y) FROM lab
+"""

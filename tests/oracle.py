@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -48,9 +48,19 @@ def _norm(v):
     return v
 
 
+def _sort_part(x):
+    # Numbers sort by value rounded to 6 places, so an integer column read back
+    # as floats (because it holds nulls) orders like its integer twin.
+    if x is None:
+        return (True, 0, 0.0)
+    if isinstance(x, (int, float)):
+        return (False, 0, round(float(x), 6))
+    return (False, 1, str(x))
+
+
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in pdf.astype(object).itertuples(index=False)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_part(x) for x in r))
 
 
 def assert_same(spark_df, sql: str, tables_dir: str, tol: float = 1e-6):
