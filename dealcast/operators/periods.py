@@ -116,11 +116,12 @@ def prepare_spells(periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exact repeats count once; a null activation date takes ``date_from``.
     Returns (valid spells, quarantined rows with the rule they break).
 
-    Rows are hash-partitioned by ``item_id`` before removing repeats: that one
-    shuffle also serves the per-item rollup, which would otherwise shuffle the
-    spells a second time. Row-level filters still run before it."""
-    spells = periods.select(*SPELL_COLUMNS).repartition("item_id")
-    filled = fill_activation_date(spells.distinct())
+    Repeats are removed by a ``distinct`` on all four columns, whose map-side
+    partial aggregation collapses copies before anything is shuffled; the
+    per-item rollup then shuffles by ``item_id`` again. Partitioning by item
+    first would save that second shuffle but send every copy of a heavily
+    repeated row to one task."""
+    filled = fill_activation_date(periods.select(*SPELL_COLUMNS).distinct())
     return passing_rows(filled), failing_rows(filled)
 
 

@@ -10,7 +10,7 @@ from dealcast.functions.numeric import log_price
 from dealcast.operators import periods as per
 from dealcast.operators import prices
 from dealcast.operators.quantiles import exact_scalar_quantile
-from dealcast.operators.relational import scalar_row
+from dealcast.operators.relational import scalar_row, small_side
 from dealcast.operators.sampling import key_sample_flag, sql_key_uniform
 from dealcast.plans.common import listing_tables, load
 from dealcast.sources import csv_io, store
@@ -45,10 +45,14 @@ def compute_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     pick = tagged.groupBy("item_id").agg(F.min(F.struct("_p", "source", *base_cols)).alias("r"))
     rows = pick.select("item_id", *[F.col(f"r.{c}").alias(c) for c in ["source"] + base_cols])
     rows = rows.filter(F.col("category_name").isNotNull()).fillna({"title": "na", "description": "na"})
+    # The category statistics, the mode, the median and the output all read
+    # these rows: write the de-duplicated table once instead of sorting every
+    # listing row again for each of them.
+    rows = rows.checkpoint()
     stats = rows.filter(F.col("price").isNotNull()).groupBy("category_name").agg(
         F.avg(log_price("price")).alias("m"), F.stddev_samp(log_price("price")).alias("s")
     )
-    rows = rows.join(stats, "category_name", "left").withColumn(
+    rows = rows.join(small_side(stats), "category_name", "left").withColumn(
         "price_norm", F.coalesce(F.try_divide(log_price("price") - F.col("m"), F.col("s")), F.lit(0.0))
     )
     fill = scalar_row(rows.agg(F.mode("user_type", True).alias("ut")))
