@@ -186,7 +186,13 @@ def user_means(items: DataFrame, owners: DataFrame) -> DataFrame:
     ``item_id``, so the join reuses their aggregate partitioning.
     """
     joined = items.join(owners.select("item_id", "user_id"), "item_id", "inner")
-    return joined.groupBy("user_id").agg(
+    return means_by_user(joined)
+
+
+def means_by_user(owned_items: DataFrame) -> DataFrame:
+    """``nitems`` and the mean of every item column per ``user_id`` of item
+    rows that already carry their owner."""
+    return owned_items.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("nitems"),
         *[F.avg(F.col(c).cast("double")).alias(c) for c in USER_FEATURE_COLUMNS[1:]],
     )
