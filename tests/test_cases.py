@@ -227,3 +227,27 @@ def test_assert_date_order_raises(spark):
     ok = spark.createDataFrame([("X", D("2017-01-01"), D("2017-01-04"), D("2017-01-06"))],
                                "item_id string, activation_date date, date_from date, date_to date")
     assert periods.assert_date_order({"t": ok}).count() == 2
+
+
+def test_spread_only_repartitions_narrow_inputs(spark):
+    from dealcast.operators.learn import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == slots
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+    wide = spark.range(0, 100, numPartitions=slots + 3)
+    assert spread(wide).rdd.getNumPartitions() == slots + 3
+
+
+def test_single_file_csv_writes_one_part(spark, tmp_path):
+    import glob
+
+    from dealcast.sources.csv_io import write_csv
+
+    df = spark.range(0, 1000, numPartitions=7).selectExpr("cast(id as string) as item_id", "id / 1000.0 as p")
+    write_csv(df, str(tmp_path / "one"), single_file=True)
+    parts = glob.glob(str(tmp_path / "one" / "part-*"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as fh:
+        assert sum(1 for _ in fh) == 1001
