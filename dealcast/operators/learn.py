@@ -26,13 +26,13 @@ from dealcast.operators.ordering import fold_roles
 LABEL = "deal_probability"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, share: int = 1) -> DataFrame:
     """Training rows over at least as many partitions as the cluster runs
-    tasks at once. MLlib's tree learners make one task per input partition in
-    each pass, so a table stored as a few files would otherwise train on a few
-    cores. Tables that already have enough partitions are left as they are
-    (no shuffle)."""
-    target = df.sparkSession.sparkContext.defaultParallelism
+    tasks at once, divided by ``share`` when that many fits run side by side.
+    MLlib's tree learners make one task per input partition in each pass, so a
+    table stored as a few files would otherwise train on a few cores. Tables
+    that already have enough partitions are left as they are (no shuffle)."""
+    target = max(1, df.sparkSession.sparkContext.defaultParallelism // max(1, share))
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
@@ -160,7 +160,7 @@ def time_series_search(
 ) -> list[Trial]:
     """Mean R2 of each setting over ``k`` expanding folds: fold i fits on
     positions before its test block only, so no fit sees the future."""
-    folds = spread(fold_roles(positioned, n_rows, k)).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = spread(fold_roles(positioned, n_rows, k), share=parallelism).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folds.count()
 

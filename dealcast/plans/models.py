@@ -567,7 +567,7 @@ def auto_model_search(
     rows = rows.withColumn("deal_class", (F.col(LABEL) >= 0.5).cast("double"))
     feats = Pipeline(stages=learn.feature_stages(TAB_NUMERIC, TAB_FLAGS, TAB_CATEGORICAL)).fit(rows)
     data = feats.transform(rows).select("item_id", "position", "features", LABEL, "deal_class")
-    folds = learn.spread(order.fold_roles(data, n_all, k)).cache()
+    folds = learn.spread(order.fold_roles(data, n_all, k), share=parallelism).cache()
     folds.count()
     rng = np.random.RandomState(seed)
     families = sorted(space)

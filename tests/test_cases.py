@@ -238,6 +238,8 @@ def test_spread_only_repartitions_narrow_inputs(spark):
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
     wide = spark.range(0, 100, numPartitions=slots + 3)
     assert spread(wide).rdd.getNumPartitions() == slots + 3
+    # Fits running side by side share the task slots.
+    assert spread(narrow, share=slots).rdd.getNumPartitions() == 1
 
 
 def test_single_file_csv_writes_one_part(spark, tmp_path):
