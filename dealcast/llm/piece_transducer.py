@@ -145,7 +145,10 @@ class PieceTransducer:
         return joined[self.dummy_prefix and joined[:1] == b" " :].decode("utf-8", "replace")
 
 
-transducer = lru_cache(maxsize=2)(PieceTransducer)
+@lru_cache(maxsize=2)
+def transducer(model: bytes) -> PieceTransducer:
+    """The compiled model, once per worker."""
+    return PieceTransducer(model)
 
 
 def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
