@@ -22,9 +22,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,23 +35,29 @@ from sentencepiece import sentencepiece_model_pb2 as formats
 from dealcast.sources.tables import table_path
 
 BLANK = "▁"
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 MODEL_FILE = "piece_bpe_32k.model"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
 class Words(dict):
-    """Ids by word, composed when first asked for."""
+    """Packed ids by word, composed when first asked for.
+
+    When full, the words become the older half of the memory; those asked for again move back.
+    """
 
     def __init__(self, compose):
         super().__init__()
-        self.compose = compose
+        self.compose, self.older = compose, {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(self.compose(word))
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.compose(word)
         if len(word) <= 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -85,19 +91,26 @@ class PieceTransducer:
         self.word = re.compile("(?s).+" if crossing else f"{BLANK}+[^{BLANK}{alone}]*|[^{BLANK}{alone}]+|[{alone or BLANK}]")
         self.words = Words(self.compose)
         self.pairs: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_pairs = 0
 
     def neighbours(self, left: str, right: str) -> bool:
         """Whether merging pairs by rank, from single characters on, ends in just these pieces."""
-        parts = [*left, *right]
-        while len(parts) > 1:
-            rank, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts == [left, right]
-
-    def compose(self, text: str) -> list[int]:
-        """Output of the path of least weight for normalised text."""
+        parts, border, score = [*left, *right], len(left), self.scores.get
+        while True:
+            best, at = -np.inf, -1
+            for i in range(len(parts) - 1):
+                rank = score(parts[i] + parts[i + 1])
+                if rank is not None and rank > best:
+                    best, at = rank, i
+            if at < 0:
+                return len(parts) == 2
+            if at == border - 1:
+                return False
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            border -= at < border
+
+    def compose(self, text: str) -> bytes:
+        """Ids on the path of least weight through normalised text, as packed 32-bit integers."""
         n = len(text)
         weight, last = [0.0] + [np.inf] * n, [""] * (n + 1)
         for i in range(n):
@@ -113,6 +126,7 @@ class PieceTransducer:
                         fits = allowed.get(piece)
                         if fits is None:
                             fits = allowed[piece] = self.neighbours(before, piece)
+                            self.n_pairs += 1
                         if not fits:
                             continue
                     weight[j], last[j] = here + more, piece
@@ -123,7 +137,12 @@ class PieceTransducer:
             path.append(last[n])
             n -= len(last[n])
         ids = [i for piece in reversed(path) for i in self._ids(piece)]
-        return ids if self.bytes else [i for k, i in enumerate(ids) if i != self.unknown or k == 0 or ids[k - 1] != i]
+        if not self.bytes:  # neighbouring unknown characters share one id
+            ids = [i for k, i in enumerate(ids) if i != self.unknown or k == 0 or ids[k - 1] != i]
+        if self.n_pairs > REMEMBERED:
+            self.pairs.clear()
+            self.n_pairs = 0
+        return array("i", ids).tobytes()
 
     def _ids(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
@@ -131,14 +150,14 @@ class PieceTransducer:
             return [known]
         return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
         if self.squeeze:
             text = re.sub(" +", " ", text.strip(" "))
         if not text:
-            return []
+            return np.zeros(0, np.int32)
         text = (BLANK if self.dummy_prefix else "") + text.replace(" ", BLANK)
-        return list(chain.from_iterable(map(self.words.__getitem__, self.word.findall(text))))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, self.word.findall(text))), np.int32)
 
     def decode(self, ids: list[int] | None) -> str:
         joined = b"".join(map(self.output.__getitem__, ids or []))
@@ -158,7 +177,7 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "i
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         compiled = transducer(shared.value)
-        rows = [np.array(compiled.encode(t), np.int32) for t in texts.to_pylist()]
+        rows = [compiled.encode(t) for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
