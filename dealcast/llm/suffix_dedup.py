@@ -6,11 +6,13 @@ Here the suffixes to sort are sampled by content instead: of each ``LENGTH``-byt
 position of its least ``SEED``-byte hash. Equal strings have that position in common, wherever
 they stand, so every repeat shows up among a few per cent of the suffixes.
 
-1. Sampled suffixes are partitioned by the hash of their leading ``SEED`` bytes and sorted by it,
-   by a hash of all bytes within reach, and by place. Neighbours with equal surroundings are
-   copies: all but the first lose everything within reach.
+1. Sampled suffixes are sorted by the hash of their leading ``SEED`` bytes, by a hash of all bytes
+   within reach, and by place. The sort is range-partitioned by sampled splitters over all of these, so
+   a suffix with very many copies spreads over several partitions. Neighbours with equal
+   surroundings are copies: all but the first lose everything within reach.
 2. Suffixes that start alike in different surroundings stand at the edge of a repeat. Only
-   these bring along the bytes within reach, and each string through them is compared.
+   these bring along the bytes within reach, and each string through them is compared. So are the
+   suffixes at the boundaries of partitions, whose neighbours are elsewhere.
 3. The removed ranges go back to their documents.
 
 Documents are shuffled by id once; both steps that need texts read that exchange. Hashes have 64 bits.
@@ -106,7 +108,10 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted suffixes: copies to remove (``edge`` false), and the first of each of several surroundings (true)."""
+    """Sorted suffixes: copies to remove (``edge`` false), and the first of each of several surroundings (true).
+
+    The first suffix of the partition, and that of the seed at its end, count as edges too.
+    """
     last, waiting = None, None  # the last row, and the first of its seed while that has one surrounding
     for batch in batches:
         seed, around, ids, at = (batch[name].to_numpy() for name in ("seed", "around", "id", "at"))
@@ -126,12 +131,15 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 waiting = None
             others = others[1:]
         edge[starts[np.asarray(others, bool)]] = True
+        edge[0] |= last is None
         if len(starts):
             k = starts[-1]
             waiting = None if edge[k] else (int(seed[k]), int(ids[k]), int(at[k]))
         for kind, rows in ((False, copy), (True, edge)):
             yield pa.RecordBatch.from_arrays([pa.array(np.full(rows.sum(), kind)), pa.array(seed[rows]), pa.array(ids[rows]), pa.array(at[rows])], FOUND)
         last = (seed[-1], around[-1], ids[-1], at[-1])
+    if waiting:
+        yield _found(True, [waiting])
 
 
 FOUND = ["edge", "seed", "id", "at"]
@@ -218,7 +226,8 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``id`` and the byte ranges of ``texts`` (``id``, ``body``) that occur earlier, overlapping."""
     suffixes = texts.select("id", "body").filter(F.octet_length("body") >= LENGTH).mapInArrow(_suffixes, "seed long, around long, id long, at long")
-    found = suffixes.repartition("seed").sortWithinPartitions("seed", "around", "id", "at").mapInArrow(_compare_neighbours, "edge boolean, seed long, id long, at long")
+    order = ["seed", "around", "id", "at"]
+    found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours, "edge boolean, seed long, id long, at long")
     found = found.checkpoint()
     copies = found.filter("not edge").select("id", F.greatest(F.col("at") - BEFORE, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end"))
     edges = found.filter("edge").groupBy("id").agg(F.collect_list(F.struct("at", "seed")).alias("edges"))
