@@ -10,12 +10,13 @@ fold table is persisted once and reused by every fit.
 from __future__ import annotations
 
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -26,14 +27,15 @@ from dealcast.operators.ordering import fold_roles
 LABEL = "deal_probability"
 
 
-def spread(df: DataFrame, share: int = 1) -> DataFrame:
-    """Training rows over at least as many partitions as the cluster runs
-    tasks at once, divided by ``share`` when that many fits run side by side.
-    MLlib's tree learners make one task per input partition in each pass, so a
-    table stored as a few files would otherwise train on a few cores. Tables
-    that already have enough partitions are left as they are (no shuffle)."""
-    target = max(1, df.sparkSession.sparkContext.defaultParallelism // max(1, share))
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def spread(df: DataFrame, key: str = "item_id") -> DataFrame:
+    """Training rows dealt out by ``key`` and sorted by it.
+
+    MLlib's tree learners make one task per partition in each pass and draw their samples by
+    partition, so a model depends on how its rows lie. Here that follows from the rows alone: the number
+    of partitions grows with the square root of their number, and neither the cluster's size nor
+    earlier shuffles matter."""
+    n = max(1, math.isqrt(df.count()) // 20)
+    return df.repartition(n, key).sortWithinPartitions(key)
 
 
 def feature_stages(numeric: list[str], flags: list[str], categorical: list[str], vectors: list[str] = ()) -> list:
@@ -150,32 +152,50 @@ def draw_settings(space: dict[str, list], n: int, seed: int) -> list[dict]:
     return out
 
 
+def fold_vectors(positioned: DataFrame, n_rows: int, features: list, k: int, labels: tuple[str, ...] = (LABEL,)) -> list[tuple]:
+    """(training, test) vectors of ``k`` expanding folds: fold i trains on positions before its test block only.
+
+    The feature stages are fitted once per fold, on its training rows, so no statistic sees the future."""
+    rows = fold_roles(positioned, n_rows, k)
+    folds = []
+    for fold in range(k):
+        part = rows.filter(F.col("fold") == fold)
+        fitted = Pipeline(stages=features).fit(part.filter(F.col("role") == "train"))
+        vectors = fitted.transform(part).select("item_id", "role", *labels, "features").checkpoint()
+        train = spread(vectors.filter(F.col("role") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+        folds.append((train, vectors.filter(F.col("role") == "test")))
+    return folds
+
+
 def time_series_search(
     positioned: DataFrame,
     n_rows: int,
-    make_pipeline,
+    features: list,
+    make_learner,
     draws: list[dict],
     k: int = 3,
     parallelism: int = 8,
 ) -> list[Trial]:
-    """Mean R2 of each setting over ``k`` expanding folds: fold i fits on
-    positions before its test block only, so no fit sees the future."""
-    folds = spread(fold_roles(positioned, n_rows, k), share=parallelism).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        folds.count()
+    """Mean R2 of each setting over ``k`` expanding folds, whose vectors all settings share.
+
+    Long fits start first, so that none is left to run alone at the end."""
+    folds = fold_vectors(positioned, n_rows, features, k)
 
-        def run(job):
-            ti, fi = job
-            train = folds.filter((F.col("fold") == fi) & (F.col("role") == "train"))
-            test = folds.filter((F.col("fold") == fi) & (F.col("role") == "test"))
-            model = make_pipeline(draws[ti]).fit(train)
-            return ti, r2(model.transform(test))
+    def run(job):
+        ti, fi = job
+        train, test = folds[fi]
+        return ti, r2(make_learner(draws[ti]).fit(train).transform(test))
 
-        jobs = [(ti, fi) for ti in range(len(draws)) for fi in range(k)]
+    def work(job):
+        return -draws[job[0]].get("rounds", draws[job[0]].get("trees", 1)) * draws[job[0]].get("depth", 1), -job[1]
+
+    jobs = sorted(((ti, fi) for ti in range(len(draws)) for fi in range(k)), key=work)
+    try:
         with ThreadPoolExecutor(max_workers=parallelism) as ex:
             results = list(ex.map(run, jobs))
     finally:
-        folds.unpersist()
+        for train, _ in folds:
+            train.unpersist()
     scores: dict[int, list] = {}
     for ti, v in results:
         scores.setdefault(ti, []).append(v)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealcast.operators.relational import small_side
 
 
 def with_positions(df: DataFrame, date_col: str, key_col: str, prefix_len: int = 2) -> DataFrame:
@@ -27,7 +26,7 @@ def with_positions(df: DataFrame, date_col: str, key_col: str, prefix_len: int =
     counts = b.groupBy("_b0", "_b1", "_b2").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_b0", "_b1", "_b2").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b0", "_b1", "_b2", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    j = b.join(small_side(offsets), ["_b0", "_b1", "_b2"], "inner")
+    j = b.join(offsets, ["_b0", "_b1", "_b2"], "inner")
     within = Window.partitionBy("_b0", "_b1", "_b2").orderBy(key_col)
     pos = (F.col("_off") + F.row_number().over(within) - 1).cast("bigint")
     return j.select(*df.columns, pos.alias("position"))
@@ -78,7 +77,7 @@ def running_totals_desc(df: DataFrame, group: str, order_col: str, sums: list[st
     bsum = b.groupBy(group, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offs = bsum.select(group, "_bk", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums])
-    j = b.join(small_side(offs), [group, "_bk"], "inner")
+    j = b.join(offs, [group, "_bk"], "inner")
     within = Window.partitionBy(group, "_bk").orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, 0)
     return j.select(
         *df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sums]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.numeric import log_price
-from dealcast.operators.relational import small_side
 
 
 def category_price_stats(priced: DataFrame, by: str = "category_name", price: str = "price") -> DataFrame:
@@ -30,7 +29,7 @@ def apply_price_stats(df: DataFrame, stats: DataFrame, by: str = "category_name"
     """Add cat_price, cat_std, norm_price, norm_price_log and norm_price_log_filled.
     A z-score is null when the price, the group or its statistics are missing,
     or when the standard deviation is 0."""
-    s = small_side(stats.select(by, "price_mean", "price_std", "log_price_mean", "log_price_std"))
+    s = stats.select(by, "price_mean", "price_std", "log_price_mean", "log_price_std")
     j = df.join(s, by, "left")
     norm_log = F.try_divide(log_price(price) - F.col("log_price_mean"), F.col("log_price_std"))
     return j.select(

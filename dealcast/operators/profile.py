@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.operators.quantiles import exact_quantiles, exact_quantiles_wide
-from dealcast.operators.relational import small_side
 
 
 def key_profile(frames: dict[str, DataFrame], item: str = "item_id", user: str = "user_id") -> DataFrame:
@@ -101,14 +100,14 @@ def box_stats(values: DataFrame, by: str, col: str) -> DataFrame:
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_f"),
     )
-    j = values.join(small_side(fences), by, "inner")
+    j = values.join(fences, by, "inner")
     x = F.col(col)
     w = j.groupBy(by, "n", "q1", "median", "q3").agg(
         F.min(F.when(x >= F.col("lo_f"), x)).alias("whisker_low"),
         F.max(F.when(x <= F.col("hi_f"), x)).alias("whisker_high"),
     )
     # Outliers are counted against the whiskers, which need the first pass.
-    j2 = values.join(small_side(w), by, "inner")
+    j2 = values.join(w, by, "inner")
     o = j2.groupBy(by).agg(
         F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).cast("bigint").alias("outliers")
     )
@@ -129,7 +128,7 @@ def kernel_density_grid(values: DataFrame, by: str, col: str, points: int = 64)
         F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("s"), F.min(col).alias("lo"), F.max(col).alias("hi")
     ).filter((F.col("n") >= 2) & (F.col("s") > 0))
     st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    j = values.join(small_side(st), by, "inner")
+    j = values.join(st, by, "inner")
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     pts = j.select(by, "n", "h", "lo", "hi", F.col(col).alias("x"), F.explode(grid).alias("j"))
     t = F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.operators.ordering import running_totals_desc
-from dealcast.operators.relational import small_side
 
 
 def exact_quantiles(df: DataFrame, by: list[str], col: str, probs: list[float]) -> DataFrame:
@@ -35,7 +34,7 @@ def exact_quantiles(df: DataFrame, by: list[str], col: str, probs: list[float])
     )
     n = vals.groupBy("_grp").agg(F.sum("_c").alias("_n"))
     cum = running_totals_desc(vals, "_grp", "_v", ["_c"])
-    j = cum.join(small_side(n), "_grp", "inner")
+    j = cum.join(n, "_grp", "inner")
     before = F.col("_n") - F.col("cum__c")  # values strictly below this one
     after = before + F.col("_c")
     wanted = F.array(

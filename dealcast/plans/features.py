@@ -12,7 +12,7 @@ from dealcast.operators import encode as enc
 from dealcast.operators import ordering as order
 from dealcast.operators import periods as per
 from dealcast.operators.quantiles import exact_scalar_quantile
-from dealcast.operators.relational import scalar_row, small_side
+from dealcast.operators.relational import scalar_row
 from dealcast.operators.sampling import key_sample_flag, sql_key_uniform
 from dealcast.plans.common import load, sql_calendar_parts
 from dealcast.sources import store
@@ -105,7 +105,7 @@ def listing_label_translation(spark: SparkSession, tables_dir: str, on_missing:
     df, gl = t["listings_train"], t["glossary"]
     out = df.select("item_id", *LABEL_KINDS)
     for col, kind in LABEL_KINDS.items():
-        g = small_side(gl.filter(F.col("kind") == kind).select(F.col("source").alias(col), F.col("target").alias(f"{col}_en")))
+        g = gl.filter(F.col("kind") == kind).select(F.col("source").alias(col), F.col("target").alias(f"{col}_en"))
         out = out.join(g, col, "left")
     missing = per.union_tables(
         {

@@ -11,6 +11,9 @@ numbers a job reports (holdout errors, importances, trials) to
 from __future__ import annotations
 
 import time
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock, Timer
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,7 +24,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,11 +91,14 @@ def listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def split_rows(spark: SparkSession, tables_dir: str, extra: DataFrame | None = None):
+def calendar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled and test listings with the calendar features alone."""
+    rows = per.union_tables(load(spark, tables_dir, "listings_train", "listings_test"), tag="split")
+    return rows.select("item_id", "split", LABEL, "activation_date", *calendar_parts(F.col("activation_date"), "activation_date"))
+
+
+def split_rows(rows: DataFrame):
     """(labelled rows with time positions and holdout flag, test rows, n)."""
-    rows = listing_rows(spark, tables_dir)
-    if extra is not None:
-        rows = rows.join(extra, "item_id", "left")
     # A model job reads these rows many times (feature fits, every pass of
     # the learner, holdout scoring, the reload check). Writing them once to
     # the checkpoint folder stops each pass from recomputing the joins and
@@ -112,10 +118,18 @@ def complete(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def tabular_pipeline(settings: dict | None = None, vectors: list[str] = (), numeric_extra: list[str] = ()) -> Pipeline:
+def tabular_stages(vectors: list[str] = (), numeric_extra: list[str] = ()) -> list:
+    return learn.feature_stages(TAB_NUMERIC, TAB_FLAGS + list(numeric_extra), TAB_CATEGORICAL, list(vectors))
+
+
+def tabular_forest(settings: dict | None = None) -> RandomForestRegressor:
     s = {"trees": 200, "feature_fraction": 0.2, "min_leaf": 20, "bootstrap": False, **(settings or {})}
-    stages = learn.feature_stages(TAB_NUMERIC, TAB_FLAGS + list(numeric_extra), TAB_CATEGORICAL, list(vectors))
-    return Pipeline(stages=stages + [learn.forest(s["trees"], s["feature_fraction"], s["min_leaf"], s["bootstrap"])])
+    return learn.forest(s["trees"], s["feature_fraction"], s["min_leaf"], s["bootstrap"])
+
+
+def tabular_pipeline(settings: dict | None = None, vectors: list[str] = (), numeric_extra: list[str] = ()) -> Pipeline:
+    stages = tabular_stages(vectors, numeric_extra)
+    return Pipeline(stages=stages + [tabular_forest(settings)])
 
 
 # ---------------------------------------------------------------------------
@@ -156,7 +170,8 @@ def _holdout_report(spark, job, model, holdout: DataFrame, train_mean: float, n_
 
 
 def fit_tabular(spark: SparkSession, tables_dir: str, extra: DataFrame | None = None, vectors=(), numeric_extra=()):
-    pos, test, n = split_rows(spark, tables_dir, extra)
+    rows = listing_rows(spark, tables_dir)
+    pos, test, n = split_rows(rows if extra is None else rows.join(extra, "item_id", "left"))
     train = learn.spread(complete(pos.filter(~F.col("is_test")), TAB_NUMERIC + list(numeric_extra)))
     model = tabular_pipeline(vectors=vectors, numeric_extra=numeric_extra).fit(train)
     return model, pos, train, test
@@ -186,11 +201,8 @@ def tabular_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 CALENDAR_MAX_DEPTH = 5
 
 
-def _forest_from(settings: dict, features: list[str] | None = None, max_depth: int = CALENDAR_MAX_DEPTH) -> Pipeline:
-    stages = [VectorAssembler(inputCols=features, outputCol="features")] if features else []
-    f = learn.forest(settings["trees"], settings["feature_fraction"], settings["min_leaf"], settings["bootstrap"],
-                     max_depth=max_depth)
-    return Pipeline(stages=stages + [f])
+def calendar_forest(s: dict) -> RandomForestRegressor:
+    return learn.forest(s["trees"], s["feature_fraction"], s["min_leaf"], s["bootstrap"], max_depth=CALENDAR_MAX_DEPTH)
 
 
 def _trials_frame(spark, trials: list[learn.Trial]) -> DataFrame:
@@ -202,16 +214,17 @@ def _trials_frame(spark, trials: list[learn.Trial]) -> DataFrame:
 def activation_date_model(spark: SparkSession, tables_dir: str, n: int = 20, seed: int = 0) -> DataFrame:
     """Forest on the activation-date calendar parts, tuned by a seeded random
     search over expanding time folds of the rows before the time holdout."""
-    pos, test, n_all = split_rows(spark, tables_dir)
+    pos, test, n_all = split_rows(calendar_rows(spark, tables_dir))
     cast = [F.col(c).cast("double").alias(c) for c in CAL_FEATURES]
     train = pos.filter(~F.col("is_test")).select("item_id", "position", LABEL, *cast)
     holdout = pos.filter(F.col("is_test")).select("item_id", LABEL, *cast)
     test = test.select("item_id", *cast)
     n_train = n_all - n_all // 5
     draws = learn.draw_settings(FOREST_SPACE, n, seed)
-    trials = learn.time_series_search(train, n_train, lambda s: _forest_from(s, CAL_FEATURES), draws)
+    stages = [VectorAssembler(inputCols=CAL_FEATURES, outputCol="features")]
+    trials = learn.time_series_search(train, n_train, stages, calendar_forest, draws)
     best = learn.best_trial(trials)
-    model = _forest_from(best.settings, CAL_FEATURES).fit(learn.spread(train))
+    model = Pipeline(stages=[*stages, calendar_forest(best.settings)]).fit(learn.spread(train))
     store.write_parquet(_trials_frame(spark, trials), store.output_path(spark, "reports", "activation_date_model_trials"))
     imp = learn.named_importances(model, CAL_FEATURES)
     store.write_parquet(
@@ -223,7 +236,7 @@ def activation_date_model(spark: SparkSession, tables_dir: str, n: int = 20, see
 
 
 def _tabular_search_rows(spark, tables_dir):
-    pos, test, n = split_rows(spark, tables_dir)
+    pos, test, n = split_rows(listing_rows(spark, tables_dir))
     return complete(pos, TAB_NUMERIC), test, n
 
 
@@ -233,17 +246,19 @@ def random_search_forest(spark: SparkSession, tables_dir: str, n: int = 20, seed
     refitted on all rows and saved."""
     rows, _, n_all = _tabular_search_rows(spark, tables_dir)
     draws = learn.draw_settings(FOREST_SPACE, n, seed)
-    trials = learn.time_series_search(rows, n_all, lambda s: tabular_pipeline(s), draws)
+    trials = learn.time_series_search(rows, n_all, tabular_stages(), tabular_forest, draws)
     best = learn.best_trial(trials)
     model = tabular_pipeline(best.settings).fit(learn.spread(rows))
     model.write().overwrite().save(store.output_path(spark, "models", "random_search_forest"))
     return store.write_and_reload(spark, _trials_frame(spark, trials), "reports/random_search_forest")
 
 
+def boosted_trees(s: dict) -> GBTRegressor:
+    return learn.boosting(s["rounds"], s["learning_rate"], s["depth"], s["min_leaf"], s["subsample"], s["loss"])
+
+
 def boosting_pipeline(s: dict) -> Pipeline:
-    stages = learn.feature_stages(TAB_NUMERIC, TAB_FLAGS, TAB_CATEGORICAL)
-    g = learn.boosting(s["rounds"], s["learning_rate"], s["depth"], s["min_leaf"], s["subsample"], s["loss"])
-    return Pipeline(stages=stages + [g])
+    return Pipeline(stages=tabular_stages() + [boosted_trees(s)])
 
 
 def random_search_boosting(spark: SparkSession, tables_dir: str, n: int = 7, seed: int = 0) -> DataFrame:
@@ -252,7 +267,7 @@ def random_search_boosting(spark: SparkSession, tables_dir: str, n: int = 7, see
     setting is refitted on all rows, scores listings_test and is saved."""
     rows, test, n_all = _tabular_search_rows(spark, tables_dir)
     draws = learn.draw_settings(BOOSTING_SPACE, n, seed)
-    trials = learn.time_series_search(rows, n_all, boosting_pipeline, draws)
+    trials = learn.time_series_search(rows, n_all, tabular_stages(), boosted_trees, draws)
     best = learn.best_trial(trials)
     model = boosting_pipeline(best.settings).fit(learn.spread(rows))
     finish(spark, "random_search_boosting", model, test)
@@ -263,7 +278,7 @@ def boosting_staged_loss(spark: SparkSession, tables_dir: str, rounds: int = 500
     """Train and test MSE of boosted regression trees (500 rounds, depth 4,
     rate 0.01, squared loss, starting from the training mean) after every
     round, on a seeded 75/25 split."""
-    pos, _, _ = split_rows(spark, tables_dir)
+    pos, _, _ = split_rows(listing_rows(spark, tables_dir))
     rows = complete(pos, TAB_NUMERIC).withColumn("is_split_test", key_sample_flag("item_id", 0.25, 0))
     feats = Pipeline(stages=learn.feature_stages(TAB_NUMERIC, TAB_FLAGS, TAB_CATEGORICAL)).fit(
         rows.filter(~F.col("is_split_test"))
@@ -403,7 +418,7 @@ def cold_start_user_components(spark: SparkSession, tables_dir: str, k: int = 4)
         "user_id", *[F.col(c).cast("double").alias(c) for c in code_cols], "norm_price_log_filled"
     )
     fcols = code_cols + ["norm_price_log_filled"]
-    known = learn.spread(feats.join(pcs, "user_id", "inner").withColumn("is_holdout", key_sample_flag("user_id", 0.2, 0)))
+    known = learn.spread(feats.join(pcs, "user_id", "inner").withColumn("is_holdout", key_sample_flag("user_id", 0.2, 0)).checkpoint(), "user_id")
     known = known.cache()
     targets = [f"pc_{j}" for j in range(k)]
 
@@ -440,7 +455,7 @@ def periods_model(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame
     history, reports the holdout RMSE, and scores listings_test."""
     comps = cold_start_user_components(spark, tables_dir, k)
     pcs = [f"pc_{j}" for j in range(k)]
-    pos, test, n = split_rows(spark, tables_dir)
+    pos, test, n = split_rows(listing_rows(spark, tables_dir))
     labelled = pos.select("item_id", "user_id", LABEL, "is_test").join(comps, "user_id", "inner")
     train = labelled.filter(~F.col("is_test") & ~F.col("imputed"))
     holdout = labelled.filter(F.col("is_test"))
@@ -461,21 +476,20 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     score listings_test; the reloaded scores must equal the fitted model's to
     1e-12, and a second reload must score the same again."""
     model, _, _, test = fit_tabular(spark, tables_dir)
-    before = model.transform(test).select("item_id", F.col("prediction").alias("a"))
-    before = store.write_and_reload(spark, before, "reports/score_with_saved_model_before")
+    rows = store.output_path(spark, "reports", "score_with_saved_model_rows")
+    store.write_parquet(test, rows)
     path = store.output_path(spark, "models", "score_with_saved_model")
     model.write().overwrite().save(path)
-    scores = []
+    scores = [model.transform(spark.read.parquet(rows))]
     for _ in range(2):
         session = spark.newSession()
-        reloaded = PipelineModel.load(path)
-        _, test2, _ = split_rows(session, tables_dir)
-        scores.append(reloaded.transform(test2).select("item_id", F.col("prediction").alias("b")))
-    for s in scores:
-        d = before.join(s, "item_id").agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
+        scores.append(PipelineModel.read().session(session).load(path).transform(session.read.parquet(rows)))
+    before, *after = (s.select("item_id", F.col("prediction").alias(LABEL)) for s in scores)
+    for s in after:
+        d = before.join(s.withColumnRenamed(LABEL, "again"), "item_id").agg(F.max(F.abs(F.col(LABEL) - F.col("again")))).first()[0]
         if d is not None and d > 1e-12:
             raise RuntimeError(f"reloaded model scores differ by {d}")
-    return scores[-1].select("item_id", F.col("b").alias(LABEL))
+    return after[-1]
 
 
 # ---------------------------------------------------------------------------
@@ -534,79 +548,75 @@ def _score(df: DataFrame, scoring: str, label: str) -> float | None:
     raise preds_plan.UnknownScorer(f"unsupported scorer for the search: {scoring}")
 
 
+SEARCH_SCORERS = {
+    False: ("r2", "neg_mean_squared_error", "neg_mean_absolute_error", "neg_median_absolute_error"),
+    True: ("accuracy",),
+}
+
+
 def auto_model_search(
     spark: SparkSession,
     tables_dir: str,
     mode: str = "regression",
     scoring: str | None = None,
     max_time_mins: float = 2.0,
-    max_trials: int = 16,
     k: int = 3,
     seed: int = 23,
     parallelism: int = 8,
 ) -> DataFrame:
     """Time-boxed random search over model families (linear, tree, forest,
     boosted) and their settings, for regression or classification (deal when
-    the label is at least 0.5). Each candidate is scored on expanding time
-    folds; every trial is recorded (as in a search-trials table) and the best
-    candidate is refitted on all rows and saved."""
-    from concurrent.futures import ThreadPoolExecutor
+    the label is at least 0.5).
 
+    Candidates are drawn and scored on expanding time folds until time is up; fits that still run
+    then are cancelled. Every trial is recorded, with the error of one that failed. The best candidate is
+    refitted on all rows before the time holdout, scored on the holdout and saved."""
     m = mode.lower()
-    if m in REGRESSION_MODES:
-        classification = False
-    elif m in CLASSIFICATION_MODES:
-        classification = True
-    else:
-        raise ValueError(f'Unsupported mode: "{mode}"')
+    if m not in REGRESSION_MODES + CLASSIFICATION_MODES:
+        raise ValueError(f"mode {mode!r} is not one of {', '.join(REGRESSION_MODES + CLASSIFICATION_MODES)}")
+    classification = m in CLASSIFICATION_MODES
     scoring = scoring or ("accuracy" if classification else "r2")
-    if scoring not in preds_plan.GREATER_IS_BETTER:
-        raise preds_plan.UnknownScorer(f"unknown or unsupported scorer: {scoring}")
+    if scoring not in SEARCH_SCORERS[classification]:
+        raise preds_plan.UnknownScorer(f"a {m} search scores by {', '.join(SEARCH_SCORERS[classification])}, not by {scoring}")
     label, space = _family_space(classification)
     rows, _, n_all = _tabular_search_rows(spark, tables_dir)
     rows = rows.withColumn("deal_class", (F.col(LABEL) >= 0.5).cast("double"))
-    feats = Pipeline(stages=learn.feature_stages(TAB_NUMERIC, TAB_FLAGS, TAB_CATEGORICAL)).fit(rows)
-    data = feats.transform(rows).select("item_id", "position", "features", LABEL, "deal_class")
-    folds = learn.spread(order.fold_roles(data, n_all, k), share=parallelism).cache()
-    folds.count()
-    rng = np.random.RandomState(seed)
-    families = sorted(space)
-    deadline = time.time() + 60 * max_time_mins
-    trials = []
-
-    def evaluate(job):
-        tid, fam, est = job
-        t0 = time.time()
-        vals = []
-        for i in range(k):
-            tr = folds.filter((F.col("fold") == i) & (F.col("role") == "train"))
-            te = folds.filter((F.col("fold") == i) & (F.col("role") == "test"))
+    known, holdout = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+    folds = learn.fold_vectors(known, n_all - n_all // 5, tabular_stages(), k, (LABEL, "deal_class"))
+    rng, families, draw = np.random.RandomState(seed), sorted(space), Lock()
+    deadline, tag, trials = time.time() + 60 * max_time_mins, f"search-{uuid.uuid4().hex}", []
+
+    def search():
+        spark.sparkContext.addJobTag(tag)
+        while time.time() < deadline:
+            with draw:
+                family = families[rng.randint(len(families))]
+                trial = {"trial_id": len(trials), "family": family, "model": space[family](rng), "score": None, "error": None}
+                trials.append(trial)
+            began = time.time()
             try:
-                vals.append(_score(est.fit(tr).transform(te), scoring, label))
-            except Exception:  # a failed candidate is recorded with a null score
-                return tid, fam, est, None, time.time() - t0
-        ok = [v for v in vals if v is not None]
-        return tid, fam, est, (float(np.mean(ok)) if len(ok) == k else None), time.time() - t0
-
-    tid = 0
+                scores = [_score(trial["model"].fit(train).transform(test), scoring, label) for train, test in folds]
+                trial["score"] = None if None in scores else float(np.mean(scores))
+            except Exception as e:
+                trial["error"] = "out of time" if time.time() >= deadline else str(e)[:500]
+            trial["seconds"] = time.time() - began
+
+    stop = Timer(max(0.0, deadline - time.time()), lambda: spark.sparkContext.cancelJobsWithTag(tag))
+    stop.start()
     with ThreadPoolExecutor(max_workers=parallelism) as ex:
-        while tid < max_trials and time.time() < deadline:
-            batch = []
-            for _ in range(min(parallelism, max_trials - tid)):
-                fam = families[rng.randint(len(families))]
-                batch.append((tid, fam, space[fam](rng)))
-                tid += 1
-            trials += list(ex.map(evaluate, batch))
-    folds.unpersist()
-    scored = [t for t in trials if t[3] is not None]
-    best = max(scored, key=lambda t: (t[3], -t[0])) if scored else None
+        for done in [ex.submit(search) for _ in range(parallelism)]:
+            done.result()
+    stop.cancel()
+    for train, _ in folds:
+        train.unpersist()
+    best = max((t for t in trials if t["score"] is not None), key=lambda t: (t["score"], -t["trial_id"]), default=None)
+    held_out = None
     if best is not None:
-        final = best[2].fit(learn.spread(data))
-        final.write().overwrite().save(store.output_path(spark, "models", "auto_model_search"))
-    out = [
-        (t[0], 0, scoring, t[1], _candidate_text(t[1], t[2]), t[3], float(t[4]), best is not None and t[0] == best[0])
-        for t in trials
-    ]
+        model = Pipeline(stages=[*tabular_stages(), best["model"]]).fit(learn.spread(known))
+        held_out = _score(model.transform(holdout), scoring, label)
+        model.write().overwrite().save(store.output_path(spark, "models", "auto_model_search"))
+    out = [(t["trial_id"], 0, scoring, t["family"], _candidate_text(t["family"], t["model"]), t["score"], t["seconds"], t["error"],
+            t is best, held_out if t is best else None) for t in trials]
     schema = ("trial_id bigint, search_id bigint, scoring string, family string, candidate string, "
-              "cv_score double, seconds double, is_best boolean")
+              "cv_score double, seconds double, error string, is_best boolean, holdout_score double")
     return store.write_and_reload(spark, spark.createDataFrame(out, schema), "reports/auto_model_search")

@@ -12,7 +12,7 @@ from dealcast.functions.numeric import log_price
 from dealcast.operators import periods as per
 from dealcast.operators import profile as prof
 from dealcast.operators.quantiles import exact_quantiles_wide
-from dealcast.operators.relational import first_per_key, ranked_top, scalar_row, small_side
+from dealcast.operators.relational import first_per_key, ranked_top, scalar_row
 from dealcast.plans.common import listing_tables, load, period_tables
 from dealcast.plans.listings import normalized_prices
 
@@ -116,12 +116,13 @@ def price_label_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line and correlation of the label on normalised log price."""
     rows = _train_norm_prices(spark, tables_dir)
     x, y = "norm_price_log", "deal_probability"
-    vx = F.var_pop(x)
+    varies = (F.min(x) < F.max(x)) & (F.count(F.lit(1)) >= 2)
+    slope = F.when(varies, F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
     return rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.when(vx > 0, F.covar_pop(x, y) / vx).alias("slope"),
-        F.when(vx > 0, F.avg(y) - F.covar_pop(x, y) / vx * F.avg(x)).alias("intercept"),
-        F.when((vx > 0) & (F.count(F.lit(1)) >= 2), F.corr(x, y)).alias("corr"),
+        slope.alias("slope"),
+        (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+        F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("corr"),
     )
 
 
@@ -158,22 +159,14 @@ def price_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-def distinct_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct users per region: a HyperLogLog++ estimate (1% relative
-    standard error), replaced by an exact count for regions whose estimate is
-    below ``exact_below``, where exact counting is cheap."""
+def distinct_users_approx(spark: SparkSession, tables_dir: str, sketch_bits: int = 14) -> DataFrame:
+    """Distinct users per region from theta sketches, merged across partitions.
+
+    A sketch keeps up to ``2 ** sketch_bits`` hashed users: smaller regions are counted
+    exactly, larger ones with a relative standard error below 1%."""
     rows = per.union_tables({k: v.select("region", "user_id") for k, v in listing_tables(spark, tables_dir).items()})
-    est = rows.groupBy("region").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("region")
-    exact = (
-        rows.join(small_side(small), rows["region"].eqNullSafe(small["region"]), "left_semi")
-        .groupBy("region")
-        .agg(F.count_distinct("user_id").alias("exact"))
-    )
-    j = est.join(exact, est["region"].eqNullSafe(exact["region"]), "left").select(
-        est["region"], F.coalesce(exact["exact"], est["est"]).cast("bigint").alias("users")
-    )
-    return j
+    sketch = F.theta_sketch_agg("user_id", sketch_bits)
+    return rows.groupBy("region").agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("users"))
 
 
 def _moments_ols(rows: DataFrame, xs: list[str], y: str):
@@ -266,24 +259,11 @@ def first_listing_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_listings(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """The n most recently placed active listings, newest first, repeats once.
-
-    A top-m sort of raw rows (no full shuffle) is widened until it holds n
-    distinct rows; the sort covers every column, so the distinct rows of a raw
-    prefix are exactly a prefix of the distinct order."""
+    """The n most recently placed active listings, newest first, repeats once."""
     df = load(spark, tables_dir, "active_train")["active_train"].filter(F.col("activation_date").isNotNull())
     keys = [F.desc("activation_date"), F.asc("item_id"), F.asc("user_id"), F.asc("title")]
     rest = [F.asc_nulls_first(c) for c in df.columns if c not in ("activation_date", "item_id", "user_id", "title")]
-    order = keys + rest
-    m = max(2 * n, 16)
-    while True:
-        prefix = df.orderBy(*order).limit(m)
-        distinct = prefix.distinct()
-        got = distinct.count()
-        if got >= n or prefix.count() < m:
-            break
-        m *= 4
-    out = ranked_top(distinct, order, n)
+    out = ranked_top(df.distinct(), keys + rest, n)
     return out.select(F.col("rank").cast("int"), "item_id", "user_id", "activation_date", "title")
 
 

@@ -229,17 +229,14 @@ def test_assert_date_order_raises(spark):
     assert periods.assert_date_order({"t": ok}).count() == 2
 
 
-def test_spread_only_repartitions_narrow_inputs(spark):
+def test_spread_partitions_follow_the_rows(spark):
     from dealcast.operators.learn import spread
 
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
-    wide = spark.range(0, 100, numPartitions=slots + 3)
-    assert spread(wide).rdd.getNumPartitions() == slots + 3
-    # Fits running side by side share the task slots.
-    assert spread(narrow, share=slots).rdd.getNumPartitions() == 1
+    for rows, parts in ((100, 1), (10_000, 5)):
+        for before in (1, 9):
+            df = spark.range(rows).withColumnRenamed("id", "item_id").repartition(before)
+            assert spread(df).rdd.getNumPartitions() == parts
+            assert spread(df).count() == rows
 
 
 def test_single_file_csv_writes_one_part(spark, tmp_path):
