@@ -93,7 +93,8 @@ def test_gradients_match_differences():
     inputs, wanted, real = rng.integers(0, attention_scores.INPUTS, shape), rng.integers(0, attention_scores.OUTPUTS, shape), rng.random(shape) < 0.8
 
     def loss(w):
-        return -(np.take_along_axis(attention_scores.forward(w, inputs)[0], wanted[:, :, None], 2)[:, :, 0] * real).sum() / real.sum()
+        logits, total, _ = attention_scores.forward(w, inputs)
+        return -((np.take_along_axis(logits, wanted[:, :, None], 2) - total)[:, :, 0] * real).sum() / real.sum()
 
     slopes = attention_scores.gradients(w, inputs, wanted, real)
     for name in attention_scores.TRAINED:
@@ -106,8 +107,8 @@ def test_gradients_match_differences():
 
 def test_probabilities_of_all_ids_add_up_to_one():
     w = attention_scores.start_weights(np.arange(500))
-    logits, _ = attention_scores.forward(w, np.zeros((1, attention_scores.WINDOW), np.int64))
-    assert np.exp(logits[0, 3][w["outputs"]] + w["share"]).sum() == pytest.approx(1, abs=1e-4)
+    logits, total, _ = attention_scores.forward(w, np.zeros((1, attention_scores.WINDOW), np.int64))
+    assert np.exp((logits - total)[0, 3][w["outputs"]] + w["share"]).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_scores_and_held_out_accuracy(spark):
