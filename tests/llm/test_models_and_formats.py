@@ -127,6 +127,16 @@ def test_scores_and_held_out_accuracy(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_scores_learn_from_whole_texts(spark):
+    """The later words of each text alternate, which word frequencies alone can't tell."""
+    rng = random.Random(6)
+    rows = [(i, " ".join([*rng.choices(["cat", "dog", "cow", "hen"], k=20), *["red", "blue"] * 60])) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    held = attention_scores.F.col("doc_id") % 5 == 0
+    got = attention_scores.score_texts(frame, attention_scores.read_tokenizer(), held).filter("held_out").collect()
+    assert sum(r.score for r in got) > sum(r.base_score for r in got) + 0.03 * sum(r.n_tokens for r in got)
+
+
 def test_attention_learns_what_only_context_tells():
     """Texts of two kinds whose ids never mix: held-out ids get likelier than by their frequencies."""
     rng = np.random.default_rng(2)
