@@ -125,6 +125,10 @@ def test_scores_and_held_out_accuracy(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
     assert all(r.score < 0 for r in got.values())
+    # the baseline is the add-one word frequencies of the training texts
+    held_out = [got[i] for i, t in rows if i % 5 == 0 and i < 1200]
+    n_tokens = sum(r.n_tokens for r in held_out)
+    assert sum(r.score for r in held_out) / n_tokens > sum(r.base_score for r in held_out) / n_tokens
 
 
 def test_scores_learn_from_whole_texts(spark):
