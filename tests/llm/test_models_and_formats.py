@@ -141,6 +141,18 @@ def test_scores_learn_from_whole_texts(spark):
     assert sum(r.score for r in got) > sum(r.base_score for r in got) + 0.03 * sum(r.n_tokens for r in got)
 
 
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(30))) for i in range(100)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scores = []
+    for most in (attention_scores.HEAD, 20, 0):
+        monkeypatch.setattr(attention_scores, "HEAD", most)
+        got = attention_scores.score_texts(frame, attention_scores.read_tokenizer(), attention_scores.F.col("doc_id") % 5 == 0)
+        scores.append([r.score for r in got.orderBy("doc_id").collect()])
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
 def test_attention_learns_what_only_context_tells():
     """Texts of two kinds whose ids never mix: held-out ids get likelier than by their frequencies."""
     rng = np.random.default_rng(2)
