@@ -17,6 +17,7 @@ keep their fingerprint and get no component of their own; an empty table stays e
 
 from __future__ import annotations
 
+import uuid
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.llm.components import connected_components
+from dealcast.sources import store
 from dealcast.sources.tables import table_path
 
 BLOCK = 1 << 16
@@ -101,7 +103,15 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents whose id is the smallest of their group, with all their columns."""
-    groups = near_duplicates(docs, key, text, shingle, max_bits)
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(kept, key, "left_semi")
+    """One document of each group, with all its columns: that with the smallest id, and one without an id only if no other has any.
+
+    Ids can be missing or repeated, so rows are told apart by a number that is stored with them.
+    """
+    spark = docs.sparkSession
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    rows = store.write_and_reload(spark, numbered, f"numbered_documents/{uuid.uuid4().hex}")
+    ids = rows.select("row", F.col("doc")[key].alias("id"), F.col("doc")[text].alias("body"))
+    groups = near_duplicates(ids, "row", "body", shingle, max_bits).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
+    kept = ids.select("row", "id").join(groups, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -98,6 +98,13 @@ def test_near_copies_share_a_component(docs):
     assert simhash_dedup.keep_one(docs).count() == len(set(group.tolist()))
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    def words(start): return " ".join(f"{start}{n}" for n in range(40))
+    rows = [(None, words("a")), (None, words("b")), (None, words("b")), (7, words("c")), (7, words("c")), (7, words("d")), (None, words("e")), (9, words("e")), (8, words("e"))]
+    kept = simhash_dedup.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(words("a"), None), (words("b"), None), (words("c"), 7), (words("d"), 7), (words("e"), 8)]
+
+
 @pytest.mark.parametrize("max_bits", [0, 3, 4, 6, 7])
 def test_index_positions_cover_every_guaranteed_match(max_bits):
     from itertools import combinations
