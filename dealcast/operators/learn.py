@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.operators.ordering import fold_roles
@@ -122,10 +124,21 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def named_importances(model: PipelineModel, names: list[str]) -> list[tuple[str, float]]:
-    """Impurity importances of the final tree ensemble by feature name, largest first."""
-    imp = model.stages[-1].featureImportances.toArray()
-    return sorted(zip(names, [float(v) for v in imp]), key=lambda p: -p[1])
+def feature_names(assembled: DataFrame, column: str = "features") -> list[str]:
+    """Names of a feature vector's entries, from the attributes that its assembler left in the schema.
+
+    Indicators are named ``<column>_<level>``, imputed numbers like the column they come from."""
+    groups = assembled.schema[column].metadata["ml_attr"]["attrs"].values()
+    attributes = sorted((a for group in groups for a in group), key=lambda a: a["idx"])
+    return [re.sub(r"^(\w+?)__(?:f$|oh(?=_))", r"\1", a["name"]) for a in attributes]
+
+
+def named_importances(model: PipelineModel, rows: DataFrame) -> list[tuple[str, float]]:
+    """Each feature's share in the final tree ensemble's reduction of squared error, largest first, ties by
+    name. ``rows`` is any table that the model can score; only its columns matter."""
+    names = feature_names(PipelineModel(model.stages[:-1]).transform(rows))
+    shares = model.stages[-1].featureImportances.toArray()
+    return sorted(zip(names, map(float, shares), strict=True), key=lambda p: (-p[1], p[0]))
 
 
 @dataclass
@@ -213,80 +226,106 @@ def best_trial(trials: list[Trial]) -> Trial:
 
 @dataclass
 class ShrunkBoosting:
-    """Boosted regression trees: a base score plus ``rate`` times each tree."""
+    """Boosted regression trees up to the best round, as one model that can be saved."""
 
-    base: float
-    rate: float
-    trees: list
+    model: PipelineModel
     best_round: int
     rounds: int
     train_rmse: float | None
     valid_rmse: float | None
     history: list
 
-    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
-        out = df.withColumn("prediction", F.lit(self.base))
-        for t in self.trees[: self.best_round]:
-            out = t.setPredictionCol("_t").transform(out)
-            out = out.withColumn("prediction", F.col("prediction") + F.lit(self.rate) * F.col("_t")).drop("_t")
-        return out
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(df)
+
+
+def _tree_ensemble(trees: list, weights: list[float], column: str) -> GBTRegressionModel:
+    """MLlib's weighted sum of fitted trees: rows are scored in one step, however many trees there are."""
+    sc = SparkContext.getOrCreate()
+    jtrees = SparkContext._gateway.new_array(sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    jweights = SparkContext._gateway.new_array(sc._jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        jtrees[i], jweights[i] = tree._java_obj, weight
+    uid = f"ShrunkBoosting_{uuid.uuid4().hex[:12]}"
+    jmodel = sc._jvm.org.apache.spark.ml.regression.GBTRegressionModel(uid, jtrees, jweights)
+    return GBTRegressionModel(jmodel).setFeaturesCol("features").setPredictionCol(column)
+
+
+def logistic(column: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(column)))
 
 
 def shrunk_boosting(
     labelled: DataFrame,
-    valid_flag: str,
+    valid_flag: str | None,
     rate: float,
     depth: int,
     max_rounds: int = 1000,
     patience: int | None = 25,
     min_leaf: int = 1,
     label: str = LABEL,
+    loss: str = "squared",
     checkpoint_every: int = 10,
 ) -> ShrunkBoosting:
-    """Gradient boosting for squared loss with shrinkage on every tree,
-    starting from the training mean, stopped ``patience`` rounds after the
-    best validation RMSE. The model keeps the trees up to that round; round
-    0, the constant alone, is the best when no tree gains on it. With
-    ``patience`` None every round up to ``max_rounds`` is grown; ``history``
+    """Gradient boosting with shrinkage on every tree, starting from the constant that fits the
+    training mean, stopped ``patience`` rounds after the best validation loss. The model keeps the
+    trees up to that round; round 0, the constant alone, is the best when no tree gains on it. With
+    ``patience`` None (or no ``valid_flag``) every round up to ``max_rounds`` is kept; ``history``
     holds the train and validation RMSE after each round.
 
-    Each round fits one MLlib regression tree on the training residuals and
-    adds it to the running score of all rows; the running table is persisted
-    each round and checkpointed every ``checkpoint_every`` rounds so lineage
-    stays short."""
-    from pyspark.ml.regression import DecisionTreeRegressor
-
-    base = mean_of(labelled.filter(~F.col(valid_flag)), label)
-    data = labelled.select("features", label, valid_flag).withColumn("_f", F.lit(base))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def errors(df):
-        return {r[valid_flag]: r["e"] for r in df.groupBy(valid_flag).agg(
-            F.sqrt(F.avg(F.pow(F.col(label) - F.col("_f"), 2))).alias("e")).collect()}
-
-    # Round 0 is the starting constant: boosting keeps no tree that fails to
-    # gain on it.
-    e0 = errors(data)
-    errs: list[tuple] = [(e0.get(False), e0.get(True))]
+    ``loss`` 'squared' fits the label itself. 'logistic' takes the label, which may be fractional, as the share of
+    successes: trees add up to log-odds, and scores lie between 0 and 1. A round then takes one
+    Newton step: the tree is fitted to gradient / curvature with the curvature as weight, so that a leaf holds the sum of its
+    gradients over that of its curvatures.
+
+    Each round fits one MLlib regression tree and adds it to the running score of all rows; the running table is persisted
+    each round and checkpointed every ``checkpoint_every`` rounds so lineage stays short."""
+    if loss not in ("squared", "logistic"):
+        raise ValueError(f"loss {loss!r} is neither squared nor logistic")
+    flag = F.col(valid_flag) if valid_flag else F.lit(False)
+    data = labelled.select("features", F.col(label).alias("_y"), flag.alias("_v"))
+    base = mean_of(data.filter(~F.col("_v")), "_y")
+    score = F.col("_f")
+    if loss == "logistic":
+        bounded = min(max(base, 1e-6), 1 - 1e-6)
+        base, score = math.log(bounded / (1 - bounded)), logistic("_f")
+    data = data.withColumn("_f", F.lit(base)).persist(StorageLevel.MEMORY_AND_DISK)
+    error = F.pow(F.col("_y") - score, 2)
+    p = F.least(F.greatest(score, F.lit(1e-12)), F.lit(1 - 1e-12))
+    cost = error if loss == "squared" else -(F.col("_y") * F.log(p) + (1 - F.col("_y")) * F.log(1 - p))
+
+    def losses(df):
+        rows = df.groupBy("_v").agg(F.sqrt(F.avg(error)).alias("rmse"), F.avg(cost).alias("loss")).collect()
+        found = {r["_v"]: r for r in rows}
+        errs.append(tuple(found[v]["rmse"] if v in found else None for v in (False, True)))
+        return found[True]["loss"] if True in found else None
+
+    def tree(rows, target: str, depth: int, seed: int):
+        return DecisionTreeRegressor(featuresCol="features", labelCol=target, predictionCol="_t", weightCol="_w", maxDepth=depth,
+                                     minInstancesPerNode=min_leaf, maxMemoryInMB=512, seed=seed).fit(rows)
+
+    errs: list[tuple] = []
+    curvature = F.lit(1.0) if loss == "squared" else F.greatest(score * (1 - score), F.lit(1e-9))
+    start = tree(data.filter(~F.col("_v")).withColumn("_w", F.lit(1.0)), "_f", 0, 0)
     trees, best, m = [], 0, 0
-    best_err = e0.get(True) if e0.get(True) is not None else float("inf")
+    best_loss = losses(data)
     while m < max_rounds:
-        tr = data.filter(~F.col(valid_flag)).withColumn("_r", F.col(label) - F.col("_f"))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="_r", predictionCol="_t", maxDepth=depth,
-                                     minInstancesPerNode=min_leaf, maxMemoryInMB=512, seed=m).fit(tr)
-        trees.append(tree)
-        nxt = tree.transform(data).withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_t")).drop("_t")
+        rows = data.filter(~F.col("_v")).withColumn("_w", curvature).withColumn("_r", (F.col("_y") - score) / F.col("_w"))
+        trees.append(tree(rows, "_r", depth, m))
+        nxt = trees[-1].transform(data).withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_t")).drop("_t")
         m += 1
         nxt = nxt.checkpoint() if m % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        e = errors(nxt)
+        now = losses(nxt)
         data.unpersist()
         data = nxt
-        errs.append((e.get(False), e.get(True)))
-        if e.get(True) is not None and e[True] < best_err:
-            best, best_err = m, e[True]
-        if patience is not None and m - best >= patience:
+        if now is not None and now < best_loss:
+            best, best_loss = m, now
+        if valid_flag and patience is not None and m - best >= patience:
             break
     data.unpersist()
-    if patience is None:
+    if patience is None or not valid_flag:
         best = m
-    return ShrunkBoosting(base, rate, trees, best, m, errs[best][0], errs[best][1], errs[1:])
+    sums = _tree_ensemble([start, *trees[:best]], [1.0] + [rate] * best, "prediction" if loss == "squared" else "log_odds")
+    odds = SQLTransformer(statement="SELECT *, 1 / (1 + exp(-log_odds)) AS prediction FROM __THIS__")
+    model = PipelineModel([sums] if loss == "squared" else [sums, odds])
+    return ShrunkBoosting(model, best, m, *errs[best], errs[1:])

@@ -78,3 +78,34 @@ def classification_metrics(
         safe_ratio(F.col("ap_num"), F.col("P")).alias("average_precision"),
     )
     return base.join(rank, by, "left")
+
+
+def class_scores(pairs: DataFrame, threshold: float = 0.5, by: str = "model", score: str = "score", label: str = "y") -> DataFrame:
+    """Precision, recall and F1 of the positive class and over both classes, and the adjusted Rand index.
+
+    ``_macro`` is the plain mean over the classes, ``_weighted`` weighs them by their actual sizes, ``_micro`` counts both classes'
+    hits and misses together. A ratio with a zero denominator is null, but 0 within a mean. The Rand index compares actual
+    and predicted classes as two groupings of the rows, from their contingency table; equal groupings give 1."""
+    actual, predicted = F.col(label) >= F.lit(threshold), F.col(score) >= F.lit(threshold)
+    cells = {"tp": actual & predicted, "fp": ~actual & predicted, "fn": actual & ~predicted, "tn": ~actual & ~predicted}
+    table = pairs.groupBy(by).agg(*[F.count_if(c).cast("double").alias(n) for n, c in cells.items()])
+    tp, fp, fn, tn = (F.col(c) for c in cells)
+    n = tp + fp + fn + tn
+
+    def forms(name: str, ratio) -> list:
+        deal, other = ratio(tp, fp, fn), ratio(tn, fn, fp)
+        zero = F.lit(0.0)
+        weighted = (F.coalesce(deal, zero) * (tp + fn) + F.coalesce(other, zero) * (tn + fp)) / n
+        return [deal.alias(name), ((F.coalesce(deal, zero) + F.coalesce(other, zero)) / 2).alias(f"{name}_macro"),
+                weighted.alias(f"{name}_weighted"), ratio(tp + tn, fp + fn, fp + fn).alias(f"{name}_micro")]
+
+    def pairs_in(*groups):
+        return sum((g * (g - 1) / 2 for g in groups), F.lit(0.0))
+
+    together, rows, columns = pairs_in(tp, fp, fn, tn), pairs_in(tp + fn, fp + tn), pairs_in(tp + fp, fn + tn)
+    same = ((fp == 0) & (fn == 0)) | ((tp == 0) & (tn == 0))
+    chance = safe_ratio(rows * columns, pairs_in(n))
+    rand = F.when(same, 1.0).when((rows + columns) / 2 == chance, 1.0).otherwise(safe_ratio(together - chance, (rows + columns) / 2 - chance))
+    return table.select(
+        by, *forms("precision", lambda hit, wrong, missed: safe_ratio(hit, hit + wrong)), *forms("recall", lambda hit, wrong, missed: safe_ratio(hit, hit + missed)),
+        *forms("f1", lambda hit, wrong, missed: safe_ratio(2 * hit, 2 * hit + wrong + missed)), rand.alias("adjusted_rand_score"))

@@ -69,7 +69,7 @@ def running_totals_desc(df: DataFrame, group: str, order_col: str, sums: list[st
 
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(order_col, probs, 10 * buckets).alias("q")).first()["q"] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    splits = [float("-inf")] + sorted({float(c) for c in cuts} or {0.0}) + [float("inf")]
     nb = len(splits) - 1
     b = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bi").transform(df)
     # _bk counts buckets from the top: 0 holds the largest values.

@@ -211,6 +211,16 @@ def _trials_frame(spark, trials: list[learn.Trial]) -> DataFrame:
     return spark.createDataFrame(rows, "trial int, settings string, mean_cv_r2 double, is_best boolean")
 
 
+def calendar_pipeline(settings: dict) -> Pipeline:
+    return Pipeline(stages=[VectorAssembler(inputCols=CAL_FEATURES, outputCol="features"), calendar_forest(settings)])
+
+
+def search_calendar_forest(train: DataFrame, n_train: int, n: int, seed: int) -> list[learn.Trial]:
+    """Random search of calendar forests over expanding time folds of positioned training rows."""
+    stages = [VectorAssembler(inputCols=CAL_FEATURES, outputCol="features")]
+    return learn.time_series_search(train, n_train, stages, calendar_forest, learn.draw_settings(FOREST_SPACE, n, seed))
+
+
 def activation_date_model(spark: SparkSession, tables_dir: str, n: int = 20, seed: int = 0) -> DataFrame:
     """Forest on the activation-date calendar parts, tuned by a seeded random
     search over expanding time folds of the rows before the time holdout."""
@@ -220,13 +230,10 @@ def activation_date_model(spark: SparkSession, tables_dir: str, n: int = 20, see
     holdout = pos.filter(F.col("is_test")).select("item_id", LABEL, *cast)
     test = test.select("item_id", *cast)
     n_train = n_all - n_all // 5
-    draws = learn.draw_settings(FOREST_SPACE, n, seed)
-    stages = [VectorAssembler(inputCols=CAL_FEATURES, outputCol="features")]
-    trials = learn.time_series_search(train, n_train, stages, calendar_forest, draws)
-    best = learn.best_trial(trials)
-    model = Pipeline(stages=[*stages, calendar_forest(best.settings)]).fit(learn.spread(train))
+    trials = search_calendar_forest(train, n_train, n, seed)
+    model = calendar_pipeline(learn.best_trial(trials).settings).fit(learn.spread(train))
     store.write_parquet(_trials_frame(spark, trials), store.output_path(spark, "reports", "activation_date_model_trials"))
-    imp = learn.named_importances(model, CAL_FEATURES)
+    imp = learn.named_importances(model, train)
     store.write_parquet(
         spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(imp)], "rank int, feature string, importance double"),
         store.output_path(spark, "reports", "activation_date_model_importances"),
@@ -291,6 +298,13 @@ def boosting_staged_loss(spark: SparkSession, tables_dir: str, rounds: int = 500
     )
 
 
+def text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled and test listings with the vector of their text block."""
+    asm = VectorAssembler(inputCols=TEXT_NUMERIC + TEXT_VECTORS, outputCol="features")
+    labels = load(spark, tables_dir, "listings_train")["listings_train"].select("item_id", F.lit("listings_train").alias("split"), LABEL)
+    return asm.transform(listing_text_features(spark, tables_dir)).select("item_id", "split", "features").join(labels, ["item_id", "split"], "left")
+
+
 def text_model(spark: SparkSession, tables_dir: str, learning_rate: float = 0.3, depth: int = 6,
                min_leaf: int = 20) -> DataFrame:
     """Early-stopped boosted trees on the text block, trained on an 80/20
@@ -298,13 +312,8 @@ def text_model(spark: SparkSession, tables_dir: str, learning_rate: float = 0.3,
     written as a submission file. Boosting starts from the training mean and
     shrinks every tree by the learning rate; it stops 25 rounds after the
     best validation RMSE and scores with the trees up to that round."""
-    text = listing_text_features(spark, tables_dir)
-    labels = load(spark, tables_dir, "listings_train")["listings_train"].select("item_id", LABEL)
-    asm = VectorAssembler(inputCols=TEXT_NUMERIC + TEXT_VECTORS, outputCol="features")
-    rows = asm.transform(text).select("item_id", "split", "features")
-    lab = rows.filter(F.col("split") == "listings_train").join(labels, "item_id").withColumn(
-        "is_valid", key_sample_flag("item_id", 0.2, 0)
-    )
+    rows = text_rows(spark, tables_dir)
+    lab = rows.filter(F.col("split") == "listings_train").withColumn("is_valid", key_sample_flag("item_id", 0.2, 0))
     fit = learn.shrunk_boosting(lab, "is_valid", learning_rate, depth, min_leaf=min_leaf)
     base = learn.constant_rmse(lab.filter(F.col("is_valid")), learn.mean_of(lab.filter(~F.col("is_valid"))))
     _write_report(
@@ -447,6 +456,13 @@ def cold_start_user_components(spark: SparkSession, tables_dir: str, k: int = 4)
     return store.write_and_reload(spark, have.unionByName(imputed), "cold_start_user_components")
 
 
+def periods_pipeline(k: int = 4) -> Pipeline:
+    """Thirty shallow trees with at least a tenth of the rows in a leaf: an owner's history says little about one listing,
+    and deeper trees only remember single owners."""
+    forest = learn.forest(30, 1.0, 1, True, max_depth=3, seed=13).setMinWeightFractionPerNode(0.1)
+    return Pipeline(stages=[VectorAssembler(inputCols=[f"pc_{j}" for j in range(k)], outputCol="features"), forest])
+
+
 def periods_model(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """The periods base model: a 30-tree forest predicting deal probability
     from the owner's four history components (PCA of the user period
@@ -454,14 +470,11 @@ def periods_model(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame
     Trains on labelled listings before the time holdout whose owners have real
     history, reports the holdout RMSE, and scores listings_test."""
     comps = cold_start_user_components(spark, tables_dir, k)
-    pcs = [f"pc_{j}" for j in range(k)]
     pos, test, n = split_rows(listing_rows(spark, tables_dir))
     labelled = pos.select("item_id", "user_id", LABEL, "is_test").join(comps, "user_id", "inner")
     train = labelled.filter(~F.col("is_test") & ~F.col("imputed"))
     holdout = labelled.filter(F.col("is_test"))
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=pcs, outputCol="features"),
-                            learn.forest(30, 1.0, 1, True, max_depth=10, seed=13)])
-    model = pipe.fit(learn.spread(train))
+    model = periods_pipeline(k).fit(learn.spread(train))
     _holdout_report(spark, "periods_model", model, holdout, learn.mean_of(train), train.count())
     scored_rows = test.select("item_id", "user_id").join(comps, "user_id", "inner")
     return finish(spark, "periods_model", model, scored_rows)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealcast.functions.numeric import log_price
 from dealcast.operators import periods as per
 from dealcast.operators import profile as prof
+from dealcast.operators import regression as reg
 from dealcast.operators.quantiles import exact_quantiles_wide
 from dealcast.operators.relational import first_per_key, ranked_top, scalar_row
 from dealcast.plans.common import listing_tables, load, period_tables
@@ -248,6 +249,43 @@ def category_price_regression(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+REGRESSORS = ["price", "item_seq_number", "region_code"]
+
+
+def _regression_rows(listings: DataFrame, max_price: float) -> DataFrame:
+    """Listings below a price, with the predictors as numbers. A region's code is its place among these rows' regions, sorted by code point."""
+    rows = listings.filter((F.col("price") < max_price) & F.col("item_seq_number").isNotNull() & F.col("region").isNotNull())
+    regions = rows.select("region").distinct().withColumn("region_code", (F.row_number().over(Window.orderBy("region")) - 1).cast("double"))
+    return rows.join(regions, "region").select("category_name", "deal_probability", "price", F.col("item_seq_number").cast("double").alias("item_seq_number"), "region_code")
+
+
+def category_price_regression_top(spark: SparkSession, tables_dir: str, max_price: float = 100000) -> DataFrame:
+    """The label by price, sequence number and region within each category, the categories with the most priced listings first.
+
+    ``r2_pooled`` says how well one fit over all categories does on the category's rows. Coefficients are null where the
+    category's rows don't determine them."""
+    train = _train(spark, tables_dir).filter(F.col("category_name").isNotNull())
+    fits = reg.grouped_fits(_regression_rows(train, max_price), "category_name", REGRESSORS, "deal_probability")
+    priced = train.groupBy("category_name").agg(F.count("price").alias("priced")).filter(F.col("priced") > 0)
+    rank = F.row_number().over(Window.orderBy(F.desc("priced"), "category_name"))
+    names = ["intercept", "b_price", "b_seq", "b_region"]
+    return priced.select("category_name", rank.alias("rank")).join(fits, "category_name", "left").select(
+        "rank", "category_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), *[F.col("fit")[i].alias(c) for i, c in enumerate(names)], "r2", "r2_pooled")
+
+
+def label_lasso_path(spark: SparkSession, tables_dir: str, alphas: tuple[float, ...] = (0, 0.1, 1, 10, 100), max_price: float = 100000) -> DataFrame:
+    """Which of price, sequence number and region keep an effect on the label as an L1 penalty grows; penalty 0 is plain least squares.
+
+    The rows are read once, for their moments; each penalty is then a small problem of three unknowns."""
+    rows = _regression_rows(_train(spark, tables_dir), max_price)
+    n, means, cov = reg.unpack(rows.agg(reg.moments(REGRESSORS, "deal_probability")).first()[0], len(REGRESSORS))
+    out = []
+    for alpha in alphas:
+        fit = reg.lasso(means, cov, alpha) if n else None
+        out.append((float(alpha), int(n), *([None] * 4 if fit is None else map(float, fit)), reg.r_squared(fit, means, cov)))
+    return spark.createDataFrame(out, "alpha double, n bigint, intercept double, b_price double, b_seq double, b_region double, r2 double")
+
+
 def first_listing_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each labelled user's earliest listing by (activation_date, item_id),
     null dates last, with the user's listing count."""

@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["periods", "listings", "profiles", "features", "text", "predictions", "assembly"]
+MODULES = ["periods", "listings", "profiles", "features", "text", "predictions", "assembly", "market"]
 
 
 def _cases():
