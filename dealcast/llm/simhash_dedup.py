@@ -45,7 +45,7 @@ def simhash(text: bytes, shingle: int) -> int:
     spans = zip(starts[:n].tolist(), ends[-n:].tolist(), strict=True)
     set_bits = np.zeros(64, np.int64)
     for begin in range(0, n, BLOCK):
-        hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a:b], 42) for (a, b), _ in zip(spans, range(min(BLOCK, n - begin)))), np.uint64)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a:b], 42) for _, (a, b) in zip(range(min(BLOCK, n - begin)), spans)), np.uint64)
         set_bits += np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * set_bits > n).tobytes(), "big", signed=True)
 

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 
 from dealcast.llm import decontamination, line_dedup, quality_rules, secret_scan, simhash_dedup, suffix_dedup
 
@@ -98,6 +99,18 @@ def test_near_copies_share_a_component(docs):
     assert simhash_dedup.keep_one(docs).count() == len(set(group.tolist()))
 
 
+def test_fingerprints_count_every_shingle(monkeypatch):
+    """Also those at the edges of the blocks that a long text is hashed in."""
+    monkeypatch.setattr(simhash_dedup, "BLOCK", 7)
+    rng = random.Random(6)
+    for size in (0, 1, 3, 4, 10, 11, 17, 24, 200):
+        words = [rng.choice("abcdefgh") * rng.randrange(1, 4) for _ in range(size)]
+        shingles = [" ".join(words[at : at + 4]) for at in range(max(1, size - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash_dedup.simhash(" ".join(words).encode(), 4) % 2**64 == want
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark):
     def words(start): return " ".join(f"{start}{n}" for n in range(40))
     rows = [(None, words("a")), (None, words("b")), (None, words("b")), (7, words("c")), (7, words("c")), (7, words("d")), (None, words("e")), (9, words("e")), (8, words("e"))]
