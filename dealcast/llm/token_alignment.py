@@ -38,7 +38,7 @@ from dealcast.llm.perfect_hash import PerfectHash
 from dealcast.sources.tables import table_path
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 CHUNK = 32_768
 FAN_IN = 64
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -238,6 +238,7 @@ def with_alignment(docs: DataFrame, first: bytes, second: bytes, text: str = "te
             sums, groups = [np.zeros((0, len(FIGURES)), np.int64)], []
             for part in _parts(batch.to_pylist()):
                 rows, sizes, of, pairs = known.read(part)
+                known.links.clear()  # their figures are all that is needed from here on
                 links = [np.bincount(of, w, len(sizes)).astype(np.int64) for w in (None, None, arrays["best"][pairs], arrays["counts"][pairs])]
                 figures = np.concatenate([figures, np.column_stack([sizes, *links])])
                 ends = np.cumsum([0, *map(len, rows)])
