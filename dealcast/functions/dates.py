@@ -25,10 +25,6 @@ def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd", lenient: bool = False)
     return F.try_to_date(c, fmt) if lenient else F.to_date(c, fmt)
 
 
-def format_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    return F.date_format(c, fmt)
-
-
 def _date_literals(calendar: Iterable[str]) -> list[Column]:
     return [F.lit(_dt.date.fromisoformat(d)) for d in calendar]
 
@@ -56,10 +52,3 @@ def calendar_parts(c: Column | str, prefix: str, calendar: Iterable[str] = HOLID
         weekday(c).alias(f"{prefix}_wday"),
         day_of_year(c).alias(f"{prefix}_yday"),
     ]
-
-
-def date_features(df, col: str, drop: bool = False, calendar: Iterable[str] = HOLIDAYS_2017):
-    """Add the three calendar parts of ``col`` to ``df``; drop ``col`` if asked."""
-    parts = calendar_parts(F.col(col), col, calendar)
-    out = df.select("*", *parts)
-    return out.drop(col) if drop else out

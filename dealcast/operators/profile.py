@@ -121,19 +121,18 @@ def kernel_density_grid(values: DataFrame, by: str, col: str, points: int = 64)
     from the group's min to max, with Scott's bandwidth s * n^(-1/5).
     Groups with fewer than two values or zero spread are left out.
 
-    Each value contributes to every grid point of its group; the per-point
-    sums are partially aggregated before the shuffle, so the shuffle carries
-    groups x points rows, not values x points."""
+    Equal values are counted first, so each distinct value meets its group's grid once; the per-point
+    sums are partially aggregated before the shuffle, which carries groups x points rows."""
     st = values.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("s"), F.min(col).alias("lo"), F.max(col).alias("hi")
     ).filter((F.col("n") >= 2) & (F.col("s") > 0))
     st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    j = values.join(st, by, "inner")
+    j = values.groupBy(by, col).agg(F.count(F.lit(1)).alias("times")).join(st, by, "inner")
     grid = F.sequence(F.lit(0), F.lit(points - 1))
-    pts = j.select(by, "n", "h", "lo", "hi", F.col(col).alias("x"), F.explode(grid).alias("j"))
+    pts = j.select(by, "n", "h", "lo", "hi", F.col(col).alias("x"), "times", F.explode(grid).alias("j"))
     t = F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     pts = pts.withColumn("t", t).withColumn("k", F.exp(-F.pow((F.col("t") - F.col("x")) / F.col("h"), 2) / 2))
-    agg = pts.groupBy(by, "j", "t", "n", "h").agg(F.sum("k").alias("ks"))
+    agg = pts.groupBy(by, "j", "t", "n", "h").agg(F.sum(F.col("k") * F.col("times")).alias("ks"))
     return agg.select(
         by,
         F.col("j").cast("int").alias("j"),

@@ -10,7 +10,7 @@ from dealcast.functions.dates import calendar_parts
 from dealcast.operators import periods as per
 from dealcast.plans.common import load
 from dealcast.plans.listings import LISTING_PRICE_NORMALIZATION_SQL, normalized_prices
-from dealcast.plans.periods import USER_PERIOD_FEATURES_SQL, compute_user_period_features
+from dealcast.plans.periods import USER_PERIOD_FEATURES_SQL, user_period_features
 from dealcast.sources import store
 
 
@@ -26,7 +26,8 @@ def training_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         tag="split",
     )
     norm = normalized_prices(spark, tables_dir).select("item_id", "norm_price_log")
-    users = compute_user_period_features(spark, tables_dir).select("user_id", "nitems", "mean_days_online", "nlisted")
+    # A stored table, not the aggregate itself: adaptive execution can then spread an owner with many listings over several tasks.
+    users = user_period_features(spark, tables_dir).select("user_id", "nitems", "mean_days_online", "nlisted")
     out = rows.join(norm, "item_id", "left").join(users, "user_id", "left")
     parts = calendar_parts(F.col("activation_date"), "activation_date")
     table = out.select(

@@ -24,6 +24,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from dealcast.functions.numeric import clip
 from dealcast.operators import learn
 from dealcast.operators import ordering as order
 from dealcast.operators import periods as per
+from dealcast.operators.metrics import class_scores, classification_metrics
 from dealcast.operators.quantiles import exact_scalar_quantile
 from dealcast.operators.relational import first_per_key
 from dealcast.operators.sampling import key_sample_flag
@@ -118,6 +120,17 @@ def complete(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
+# (numeric columns, plain columns, columns to indicators, vectors) of each feature set. The first two came before the tabular one.
+PLACE_AND_KIND = ["category_name", "user_type", "region"]
+FEATURE_SETS = {
+    "first": (["price", "norm_price"], ["city_code"], PLACE_AND_KIND, []),
+    "second": (["norm_price"], TAB_FLAGS + CAL_FEATURES, PLACE_AND_KIND, []),
+    "tabular": (TAB_NUMERIC, TAB_FLAGS, TAB_CATEGORICAL, []),
+    "text": ([], TEXT_NUMERIC, [], TEXT_VECTORS),
+    "tabular_text": (TAB_NUMERIC, TAB_FLAGS + TEXT_NUMERIC, TAB_CATEGORICAL, TEXT_VECTORS),
+}
+
+
 def tabular_stages(vectors: list[str] = (), numeric_extra: list[str] = ()) -> list:
     return learn.feature_stages(TAB_NUMERIC, TAB_FLAGS + list(numeric_extra), TAB_CATEGORICAL, list(vectors))
 
@@ -556,14 +569,18 @@ def _score(df: DataFrame, scoring: str, label: str) -> float | None:
         return -df.agg(F.avg(F.abs(y - p))).first()[0]
     if scoring == "neg_median_absolute_error":
         return -exact_scalar_quantile(df.select(F.abs(y - p).alias("_ae")), "_ae", 0.5)
-    if scoring == "accuracy":
-        return df.agg(F.avg((y == p).cast("double"))).first()[0]
+    if scoring in CLASS_SCORERS:
+        pairs = df.select(F.lit(0).alias("model"), y.alias("y"), vector_to_array("probability")[1].alias("score"))
+        ranking = scoring in ("accuracy", "balanced_accuracy", "roc_auc", "average_precision")
+        return (classification_metrics if ranking else class_scores)(pairs).first()[scoring]
     raise preds_plan.UnknownScorer(f"unsupported scorer for the search: {scoring}")
 
 
+CLASS_SCORERS = ("accuracy", "balanced_accuracy", "roc_auc", "average_precision", "adjusted_rand_score",
+                 *[f"{name}{form}" for name in ("precision", "recall", "f1") for form in ("", "_macro", "_weighted", "_micro")])
 SEARCH_SCORERS = {
     False: ("r2", "neg_mean_squared_error", "neg_mean_absolute_error", "neg_median_absolute_error"),
-    True: ("accuracy",),
+    True: CLASS_SCORERS,
 }
 
 

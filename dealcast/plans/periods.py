@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.functions.numeric import round_half_even
 from dealcast.operators import owners as own
 from dealcast.operators import periods as per
 from dealcast.plans.common import listing_tables, load, period_tables, sql_calendar_parts, sql_is_holiday
@@ -159,7 +160,8 @@ def label_mean_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing, the labelled listings with spells (``rows``) and their mean
     label. Rows with 'nitems' first average the label over each owner's
     labelled listings, then hold, per owner item count with spells, the owners
-    (``rows``) and the mean of their means, so prolific owners weigh once.
+    (``rows``) and the mean of their means, so prolific owners weigh once. Rows with 'owner_nlisted' do the
+    same per owner's mean number of spells of a listing, rounded half to even.
     The 'all' row is the mean over every labelled listing (``value`` null).
     Listings without a label are left out throughout.
     """
@@ -171,7 +173,7 @@ def label_mean_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = spells_with_quarantine(spark, tables_dir, "label_mean_by_history")
     items = per.item_rollup(valid)
     owners = own.item_owner_map(listing_tables(spark, tables_dir))
-    users = per.user_means(items, owners).select("user_id", "nitems")
+    users = per.user_means(items, owners).select("user_id", "nitems", "nlisted")
 
     def summary(df: DataFrame, grouping: str, value) -> DataFrame:
         return df.groupBy(value.alias("value")).agg(
@@ -188,6 +190,7 @@ def label_mean_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         summary(by_spells, "nlisted", F.col("nlisted"))
         .unionByName(summary(by_items, "nitems", F.col("nitems")))
+        .unionByName(summary(by_items, "owner_nlisted", round_half_even("nlisted")))
         .unionByName(overall)
     )
 
@@ -364,5 +367,8 @@ UNION ALL
 SELECT 'nitems', CAST(u.nitems AS BIGINT), CAST(count(*) AS BIGINT), avg(m.y)
 FROM owner_means m JOIN users u ON m.user_id = u.user_id GROUP BY u.nitems
 UNION ALL
+SELECT 'owner_nlisted', CAST(round_even(u.nlisted, 0) AS BIGINT), CAST(count(*) AS BIGINT), avg(m.y)
+FROM owner_means m JOIN users u ON m.user_id = u.user_id GROUP BY round_even(u.nlisted, 0)
+UNION ALL
 SELECT 'all', CAST(NULL AS BIGINT), CAST(count(*) AS BIGINT), avg(y) FROM lab
 """
