@@ -153,6 +153,27 @@ def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, monkeypatc
     assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
 
 
+def test_probabilities_of_different_texts_add_up_to_one_at_most(spark):
+    """Words that begin with each other, and words that only differ in case or composition, made up for the test."""
+    words = ["7" * n for n in range(1, 9)] + ["É", "é", "É", "é", "e", "E\u00ad"]
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(words[:4], k=rng.randrange(1, 4))) for _ in range(400)]
+    closed = sorted({t.lower() if t.isascii() else t for t in [*words, *(f"{a} {b}" for a in words for b in words)]})
+    rows = [*((i, t) for i, t in enumerate(texts)), *((1000 + i, t) for i, t in enumerate(closed))]
+    scored = attention_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), attention_scores.read_tokenizer(), attention_scores.F.col("doc_id") >= 1000)
+    total = sum(10**r.score for r in scored.filter("held_out").collect())
+    assert 0.1 < total <= 1
+
+
+def test_scores_do_not_depend_on_how_texts_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(attention_scores, "PART_TOKENS", 3000)
+    rng = random.Random(9)
+    frame = spark.createDataFrame([(i, " ".join(rng.choices(["cat", "dog", "red", "blue", "tree"], k=30))) for i in range(400)], "doc_id long, text string")
+    one, eight = (attention_scores.score_texts(rows, attention_scores.read_tokenizer(), attention_scores.F.col("doc_id") % 5 == 0).orderBy("doc_id").collect()
+                  for rows in (frame.coalesce(1), frame.repartition(8)))
+    assert [r.score for r in one] == pytest.approx([r.score for r in eight], rel=1e-5)
+
+
 def test_attention_learns_what_only_context_tells():
     """Texts of two kinds whose ids never mix: held-out ids get likelier than by their frequencies."""
     rng = np.random.default_rng(2)
