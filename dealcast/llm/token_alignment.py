@@ -38,7 +38,7 @@ from dealcast.llm.perfect_hash import PerfectHash
 from dealcast.sources.tables import table_path
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 CHUNK = 32_768
 FAN_IN = 64
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -245,12 +245,12 @@ def with_alignment(docs: DataFrame, first: bytes, second: bytes, text: str = "te
                 running = np.zeros((ends[-1] + 1, len(FIGURES)), np.int64)
                 np.cumsum(figures[np.fromiter(chain.from_iterable(rows), np.int64, ends[-1])], axis=0, out=running[1:])
                 sums.append(running[ends[1:]] - running[ends[:-1]])
-                groups += [";".join([known.groups[n] for n in row]) for row in rows]
+                groups.append(pa.array([";".join([known.groups[n] for n in row]) for row in rows], pa.string()))
                 if len(known.numbers) > remembered:
                     known.clear()
                     figures = figures[:0]
             columns = np.concatenate(sums).T
-            yield pa.StructArray.from_arrays([*[pa.array(c) for c in columns], pa.array(groups, pa.string())], fields=list(kind))
+            yield pa.StructArray.from_arrays([*[pa.array(c) for c in columns], pa.concat_arrays(groups)], fields=list(kind))
 
     return docs.withColumn(out, look_up(text))
 
