@@ -40,6 +40,25 @@ def test_unigram_pieces_equal_the_library():
         assert own.encode(t).tolist() == library.encode(t)
 
 
+@pytest.mark.parametrize("squeeze", [True, False])
+def test_character_maps_equal_the_library(squeeze):
+    model = piece_transducer.formats.ModelProto.FromString(piece_transducer.read_model())
+    rules = piece_transducer.formats.ModelProto.FromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = squeeze
+    data = model.SerializeToString()
+    library, own, rng = sentencepiece.SentencePieceProcessor(model_proto=data), piece_transducer.PieceTransducer(data), random.Random(4)
+    for _ in range(3000):
+        t = "".join(rng.choice("aﬁ①カ゛ガfi  \n\t▁é\u0301e\u200b\x01Ａ\u3000㍿") for _ in range(rng.randrange(0, 14)))
+        assert own.encode(t).tolist() == library.encode(t)
+
+
+def test_pieces_leave_other_columns_as_they_are(spark):
+    model = piece_transducer.read_model()
+    row = piece_transducer.with_pieces(spark.createDataFrame([("one", "x", "y")], "text string, IDS string, decoded string"), model).first()
+    assert row.asDict() == {"text": "one", "IDS": "x", "decoded": "y", "ids_": piece_transducer.transducer(model).encode("one").tolist(), "decoded_": "one"}
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     hashed, arrays = PerfectHash.load(PerfectHash.build(keys).dump(n=np.arange(3)))
