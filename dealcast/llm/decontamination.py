@@ -12,8 +12,10 @@ are searched in slices, so memory doesn't depend on their length.
 
 Characters are compared with A-Z in lower case and every ASCII blank as a space.
 
-Defined cases: null and empty texts match nothing; items that are null or have fewer than
-``MIN_CHARS`` characters are too short to tell a leak and match nothing; repeated rows give repeated
+Items of fewer than ``EDITED_CHARS`` characters match only letter by letter. Those of fewer than ``min_chars`` are
+too common to tell a leak; ``short_items`` lists them.
+
+Defined cases: null and empty texts match nothing; null and short items match nothing; repeated rows give repeated
 results; an empty benchmark matches nothing; other columns of the documents stay as they are.
 """
 
@@ -31,7 +33,8 @@ from dealcast.sources.tables import table_path
 
 Q = 8
 PASSAGE = 100
-MIN_CHARS = 40
+EDITED_CHARS = 40
+MIN_CHARS = 20
 BLOCK_CHARS = 4_000_000
 SLICE = 1_000_000
 HASH_BITS = 22
@@ -67,15 +70,16 @@ class Passages:
                 piece = codes[at : at + PASSAGE]
                 self.items.append(item_id)
                 self.codes.append(piece)
-                self.edits.append(min(int(edit_rate * len(piece)), (len(piece) - Q) // Q))
+                self.edits.append(min(int(edit_rate * len(piece)), (len(piece) - Q) // Q) if len(piece) >= EDITED_CHARS else 0)
         grams = [qgrams(codes) for codes in self.codes]
         self.shared = np.array([len(g) - Q * e for g, e in zip(grams, self.edits, strict=True)])
         self.band = max(self.edits, default=0) + 1
         joined = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(joined, kind="stable")
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.offset = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
-        self.grams, self.first, self.times = np.unique(joined[order], return_index=True, return_counts=True)
+        self.passage = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])[order]
+        self.offset = np.concatenate([np.arange(len(g), dtype=np.uint8) for g in grams])[order] if grams else order
+        self.grams, first, times = np.unique(joined[order], return_index=True, return_counts=True)
+        self.first, self.times = first.astype(np.int32), times.astype(np.int32)
         self.seen = np.zeros(1 << HASH_BITS, bool)
         self.seen[self._slot(self.grams)] = True
 
@@ -159,9 +163,16 @@ class Passages:
         return [[{"item_id": item, "edits": e, "ends_at": end} for item, (e, end) in sorted(found.items())] for found in best]
 
 
-def passage_blocks(benchmark: DataFrame, key: str, text: str, edit_rate: float) -> Iterator[Passages]:
+def short_items(benchmark: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+    """The benchmark items that are null or too short to be looked for."""
+    return benchmark.filter(F.coalesce(F.char_length(text), F.lit(0)) < min_chars)
+
+
+def passage_blocks(benchmark: DataFrame, key: str, text: str, edit_rate: float, min_chars: int) -> Iterator[Passages]:
+    if min_chars < Q:
+        raise ValueError(f"items are found by {Q} characters in a row, so min_chars can't be less")
     block, size = [], 0
-    for item_id, body in benchmark.select(F.col(key).cast("long"), text).filter(F.char_length(text) >= MIN_CHARS).toLocalIterator():
+    for item_id, body in benchmark.filter(F.char_length(text) >= min_chars).select(F.col(key).cast("long"), text).toLocalIterator():
         block.append((item_id, body))
         size += len(body)
         if size >= BLOCK_CHARS:
@@ -184,10 +195,10 @@ def leaks(spark: SparkSession, passages: Passages, text: str) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-               item_key: str = "item_id", item_text: str = "text", edit_rate: float = 0.1) -> DataFrame:
+               item_key: str = "item_id", item_text: str = "text", edit_rate: float = 0.1, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per document and benchmark item found in it, with the edits of the closest passage."""
     found = None
-    for passages in passage_blocks(benchmark, item_key, item_text, edit_rate):
+    for passages in passage_blocks(benchmark, item_key, item_text, edit_rate, min_chars):
         rows = docs.select(F.col(key).alias("doc_id"), F.inline(leaks(docs.sparkSession, passages, text)))
         found = rows if found is None else found.union(rows)
     if found is None:
@@ -196,9 +207,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
-                  item_key: str = "item_id", item_text: str = "text", edit_rate: float = 0.1) -> DataFrame:
+                  item_key: str = "item_id", item_text: str = "text", edit_rate: float = 0.1, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    for passages in passage_blocks(benchmark, item_key, item_text, edit_rate):
+    for passages in passage_blocks(benchmark, item_key, item_text, edit_rate, min_chars):
         docs = docs.filter(F.size(leaks(docs.sparkSession, passages, text)) == 0)
     return docs
 

@@ -156,6 +156,18 @@ def test_leaks_with_edits_are_found(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_letter_by_letter(spark):
+    items = [(1, "what is two plus three"), (2, "seventeen letters"), (3, None)]
+    texts = ["He asked WHAT IS\ttwo plus three, again", "what is two plvs three", "seventeen letters", "what is two plus three", ""]
+    docs, bench = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    def found(**how): return sorted((r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(docs, bench, **how).collect())
+    assert found() == [(0, 1, 0), (3, 1, 0)]
+    assert found(min_chars=8) == [(0, 1, 0), (2, 2, 0), (3, 1, 0)]
+    assert {r.item_id for r in decontamination.short_items(bench).collect()} == {2, 3}
+    with pytest.raises(ValueError):
+        found(min_chars=7)
+
+
 def test_secret_spans_and_owners(spark):
     """The credentials are made up for the test."""
     rng = random.Random(5)
