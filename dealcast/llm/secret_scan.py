@@ -76,11 +76,20 @@ def ownership(spans: DataFrame) -> DataFrame:
     return by_owner.groupBy("hash").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
 
 
+def with_ownership(spans: DataFrame) -> DataFrame:
+    """Spans with the counts of their hash.
+
+    The counts are dealt out evenly and stored first: joined to such a table, the spans of a very common hash can be
+    split over several tasks, which Spark can't do beside an aggregate that is partitioned by the hash.
+    """
+    return spans.join(ownership(spans).hint("rebalance").checkpoint(), "hash")
+
+
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "source", max_owners: int = 2) -> DataFrame:
     """One row per document: base spans, all reported spans, and how many are specific or copied."""
     rows = candidates(docs, key, text, repository).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     spans = rows.select("row", "repository", F.explode(F.concat("base", "mixed")).alias("span")).withColumn("hash", F.sha2("span.value", 256))
-    judged = spans.join(ownership(spans), "hash").withColumn("specific", F.col("n_owners") <= max_owners)
+    judged = with_ownership(spans).withColumn("specific", F.col("n_owners") <= max_owners)
     reported = (F.col("span.kind") < len(KINDS)) | F.col("specific")
     by_row = judged.filter(reported).groupBy("row").agg(
         F.collect_list("span").alias("reported"), F.count_if("specific").alias("n_specific"), F.count_if(~F.col("specific")).alias("n_copied"))

@@ -164,6 +164,18 @@ def _pack(date: str):
     return run
 
 
+def with_first_page(pages: DataFrame) -> DataFrame:
+    """Pages (``page_id``, ``url``, ``payload``) with ``first``, the smallest id among those of equal payload.
+
+    Only payloads that occur again are looked up, in a stored table that isn't partitioned by them, so that the pages of
+    a very common one can be split over several tasks.
+    """
+    rows = pages.withColumn("digest", F.sha1("payload"))
+    again = rows.groupBy("digest").agg(F.min("page_id").alias("least"), F.count("*").alias("n")).filter("n > 1").hint("rebalance").checkpoint()
+    first = F.when(F.col("n").isNull(), F.col("page_id")).otherwise(F.col("least"))
+    return rows.join(again, "digest", "left").select("page_id", "url", "payload", first.alias("first"))
+
+
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html", min_bytes: int = 0) -> None:
     """Writes a record per page to new ``.warc.zst`` archives in the folder ``path``.
 
@@ -171,10 +183,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """
     rows = pages.select(F.col(key).cast("long").alias("page_id"), F.col(url).alias("url"),
                         F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload"))
-    first = rows.groupBy("digest").agg(F.min("page_id").alias("first"))
-    stored = rows.join(first, "digest").select(
-        "page_id", "url", "payload", F.when(F.octet_length("payload") < min_bytes, F.col("page_id")).otherwise(F.col("first")).alias("first"))
+    alone = F.octet_length("payload") < min_bytes
+    stored = with_first_page(rows).withColumn("first", F.when(alone, F.col("page_id")).otherwise(F.col("first")))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     archives = stored.mapInArrow(_pack(date), "archive binary")
     (archives.select(F.col("archive").cast("string")).write
