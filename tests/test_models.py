@@ -72,3 +72,26 @@ def test_saved_model_scores_the_same(spark, tiny_dir):
 
     out = score_with_saved_model(spark, tiny_dir)
     assert out.count() == spark.read.parquet(f"{tiny_dir}/listings_test.parquet").count()
+
+
+def test_boosting_takes_one_job_a_level(spark):
+    """Rounds that each plan and bin the rows anew fill the driver's memory with plans and jobs."""
+    rows = _planted(spark).checkpoint()
+    spark.sparkContext.setJobGroup("levels", "boosting")
+    learn.shrunk_boosting(rows, "v", 0.3, 2, max_rounds=20, patience=None)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("levels"))
+    spark.sparkContext.setJobGroup("others", "")
+    assert 20 <= jobs <= 20 * 2 + 15
+
+
+@pytest.mark.parametrize("loss", ["squared", "logistic"])
+def test_boosting_does_not_depend_on_blocks(spark, monkeypatch, loss):
+    """Sums that meet in a shuffle give the trees that sums in the driver give, also after scores were stored."""
+    rows = _planted(spark).checkpoint()
+    one = learn.shrunk_boosting(rows, "v", 0.3, 3, max_rounds=12, patience=None, loss=loss)
+    monkeypatch.setattr(learn.boosting_trees, "BLOCK_ROWS", 30)
+    monkeypatch.setattr(learn.boosting_trees, "STORED_EVERY", 4)
+    monkeypatch.setattr(learn.boosting_trees, "CUT_EVERY", 2)
+    many = learn.shrunk_boosting(rows, "v", 0.3, 3, max_rounds=12, patience=None, loss=loss)
+    assert np.allclose(one.history, many.history, rtol=1e-9)
+    assert learn.rmse(many.transform(rows.filter("v"))) == pytest.approx(many.valid_rmse, rel=1e-9)
