@@ -95,3 +95,8 @@ def test_boosting_does_not_depend_on_blocks(spark, monkeypatch, loss):
     many = learn.shrunk_boosting(rows, "v", 0.3, 3, max_rounds=12, patience=None, loss=loss)
     assert np.allclose(one.history, many.history, rtol=1e-9)
     assert learn.rmse(many.transform(rows.filter("v"))) == pytest.approx(many.valid_rmse, rel=1e-9)
+
+
+def test_forest_tasks_leave_room_for_cached_rows():
+    """Every running task holds its own sums, up to this bound, so four of them must fit beside the rows."""
+    assert 4 * learn.forest().getMaxMemoryInMB() <= 1024
