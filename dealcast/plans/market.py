@@ -3,7 +3,7 @@ listings are online."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.operators import periods as per
@@ -98,12 +98,11 @@ def listings_online_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 UNPRICED = float("inf")
 RANK_BLOCK = 64
-PLACE = ["category_name", "region", "day"]
 
 
 def _offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active items per category, region and seller: the item's lowest price over all sellers (``lowest``) and over the
-    other ones (``elsewhere``, null when there are none). Items without a price have an infinite one."""
+    """Active items per area (category and region) and seller: the item's lowest price over all sellers (``lowest``) and over the
+    other ones (``elsewhere``, null when there are none). Items without a price have an infinite one. One of an item's rows in an area is ``counted``."""
     tables = load(spark, tables_dir, "active_train", "active_test")
     columns = ["category_name", "region", "item_id", "user_id"]
     rows = per.union_tables({n: t.select(*columns, "price") for n, t in tables.items()}).filter(F.col("category_name").isNotNull())
@@ -113,8 +112,23 @@ def _offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     item = Window.partitionBy("category_name", "region", "item_id")
     by_price = item.orderBy("price", "user_id")
     lowest = F.min("price").over(item)
-    elsewhere = F.when(F.row_number().over(by_price) == 1, F.lead("price").over(by_price)).otherwise(lowest)
-    return sellers.select(*columns, lowest.alias("lowest"), elsewhere.alias("elsewhere"))
+    counted = F.row_number().over(by_price) == 1
+    elsewhere = F.when(counted, F.lead("price").over(by_price)).otherwise(lowest)
+    return sellers.select(_area(), "item_id", "user_id", lowest.alias("lowest"), elsewhere.alias("elsewhere"), counted.alias("counted"))
+
+
+def _area() -> Column:
+    return F.struct("category_name", "region").alias("area")
+
+
+def _online_at(offers: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
+    """``offers`` with each ``place`` of the same ``keys`` on whose day the item is online.
+
+    The places of a key, one a day at most, are gathered first, so that an item meets them in one row and is never
+    moved day by day."""
+    asked = places.groupBy(keys).agg(F.collect_list(F.struct("day", "place")).alias("asked"))
+    that_day = F.filter("asked", lambda p: p["day"].between(F.col("date_from"), F.col("date_to")))
+    return offers.join(asked, keys).withColumn("place", F.explode(that_day["place"])).drop("asked")
 
 
 def _price_at_rank(prices: DataFrame, asked: DataFrame) -> DataFrame:
@@ -129,32 +143,31 @@ def _price_at_rank(prices: DataFrame, asked: DataFrame) -> DataFrame:
 
 def _below(counts: DataFrame, group: str) -> DataFrame:
     """Adds to rows of ``group``, ``price`` and ``n`` the sum of ``n`` over the group's lower prices, as ``below``."""
-    counts = counts.checkpoint()
-    totals = counts.groupBy(group).agg(F.sum("n").alias("total"))
-    return running_totals_desc(counts, group, "price", ["n"]).join(totals, group).select(
-        group, "price", "n", (F.col("total") - F.col("cum_n")).alias("below"))
+    from_lowest = counts.withColumn("_order", -F.col("price")).checkpoint()
+    return running_totals_desc(from_lowest, group, "_order", ["n"]).select(group, "price", "n", (F.col("cum_n") - F.col("n")).alias("below"))
 
 
 def price_among_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rival items online in a listing's category and region on the day it is placed, how many are cheaper, and their median price.
 
-    Listings are never paired with their rivals. The items online at a place (category, region and day) are counted by
-    price once. A seller's own items are then taken out again by a few corrections: steps at their prices. The price of rank r
+    Listings are never paired with their rivals. The items online at a place (category, region and day, by number) are counted by
+    price once, before they are moved. A seller's own items are then taken out again by a few corrections: steps at their prices. The price of rank r
     among the rivals lies behind the last step with at most r rivals below it, and a count of ranks from there finds it.
     A listing that other sellers offer too takes out one more price, its own."""
     placed = _placed(spark, tables_dir, "category_name", "region", "price").withColumnRenamed("activation_date", "day")
-    placed = placed.withColumn("place", F.when(F.col("category_name").isNotNull(), F.struct(*PLACE))).checkpoint()
-    sellers = placed.filter(F.col("place").isNotNull()).select("place", "user_id").distinct()
+    placed = placed.withColumn("area", F.when(F.col("category_name").isNotNull(), _area())).drop("category_name", "region")
+    places = placed.filter(F.col("area").isNotNull()).select("area", "day").distinct().withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.join(places, ["area", "day"], "left").checkpoint()
+    asking = placed.filter(F.col("place").isNotNull()).select("area", "day", "place", "user_id").distinct()
+    sellers = asking.select("place", "user_id")
     spans = merged_spans(per.union_tables(period_tables(spark, tables_dir)), "item_id")
-    days = spans.select("item_id", F.explode(F.sequence("date_from", "date_to")).alias("day"))
-    online = _offers(spark, tables_dir).join(days, "item_id").withColumn("place", F.struct(*PLACE))
-    online = online.select("place", "item_id", "user_id", "lowest", "elsewhere").join(sellers.select("place").distinct(), "place", "left_semi").checkpoint()
+    offers = _offers(spark, tables_dir).join(spans, "item_id").checkpoint()
 
     def entries(rows: DataFrame, keys: list[str], price: str, n: int) -> DataFrame:
         return rows.select(*keys, F.col(price).alias("price"), F.lit(n).alias("n"))
 
-    items = online.select("place", "item_id", "lowest").distinct()
-    own = online.join(sellers, ["place", "user_id"], "left_semi")
+    items = _online_at(offers.filter("counted").select("area", "lowest", "date_from", "date_to"), places, ["area"])
+    own = _online_at(offers, asking, ["area", "user_id"])
     keys = ["place", "user_id"]
     steps = entries(own, keys, "lowest", -1).unionByName(entries(own.filter(F.col("elsewhere").isNotNull()), keys, "elsewhere", 1))
     asked_prices = entries(placed.filter(F.col("place").isNotNull() & F.col("price").isNotNull()), keys, "price", 0)
@@ -188,8 +201,8 @@ def price_among_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = behind.join(_price_at_rank(prices, behind), ["place", "rank"], "left")
     middle = found.groupBy(keys).agg(F.map_from_entries(F.collect_list(F.struct("r", F.greatest("step.price", "price")))).alias("at"))
 
-    itself = online.select("place", "item_id", "user_id", "lowest", "elsewhere")
-    also = placed.select("split", "item_id", "place", F.col("user_id").alias("seller")).join(itself, ["place", "item_id"])
+    also = placed.select("split", "item_id", "area", "day", F.col("user_id").alias("seller")).join(offers, ["area", "item_id"])
+    also = also.filter(F.col("day").between(F.col("date_from"), F.col("date_to")))
     also = also.groupBy("split", "item_id").agg(F.min(F.when(F.col("user_id") == F.col("seller"), F.struct(F.lit(0), "elsewhere"))
                                                       .otherwise(F.struct(F.lit(1), F.col("lowest").alias("elsewhere")))).alias("x"))
     also = also.select("split", "item_id", F.col("x.elsewhere").alias("itself"))

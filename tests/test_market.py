@@ -80,6 +80,15 @@ def test_repeated_rows_change_no_rival(spark, tmp_path):
     assert before == _sorted(market.price_among_rivals(spark, _tables(spark, tmp_path / "b", 4, repeat=True)))
 
 
+def test_items_meet_only_the_days_on_which_listings_are_placed(spark):
+    """An item that is online for years takes one row for each place that is asked for."""
+    later = DAY + datetime.timedelta(3000)
+    offers = spark.createDataFrame([("a", 1.0, DAY, later), ("b", 2.0, DAY, DAY)], "area string, lowest double, date_from date, date_to date")
+    places = spark.createDataFrame([("a", DAY, 1), ("a", later, 2), ("a", later + datetime.timedelta(1), 3), ("b", later, 4)], "area string, day date, place long")
+    online = market._online_at(offers, places, ["area"])
+    assert sorted((r.area, r.place) for r in online.collect()) == [("a", 1), ("a", 2)]
+
+
 def test_empty_tables(spark, tmp_path):
     for name in (*LISTING_TABLES, "periods_train", "periods_test"):
         _write(spark, tmp_path, name, [])
