@@ -100,3 +100,14 @@ def test_boosting_does_not_depend_on_blocks(spark, monkeypatch, loss):
 def test_forest_tasks_leave_room_for_cached_rows():
     """Every running task holds its own sums, up to this bound, so four of them must fit beside the rows."""
     assert 4 * learn.forest().getMaxMemoryInMB() <= 1024
+
+
+def test_boosting_by_loss_equals_boosting_with_each_loss_alone(spark):
+    rows = spark.createDataFrame(
+        [(Vectors.sparse(4, {i % 3: 1.0, 3: float(i % 7)}), (i % 7) / 10 + (i % 3) / 10, i % 5 == 0) for i in range(400)], ["features", "deal_probability", "held"]).checkpoint()
+    losses = ["squared", "logistic"]
+    together = learn.shrunk_boosting_by_loss(rows, "held", 0.3, 3, losses, max_rounds=6)
+    for loss, found in zip(losses, together, strict=True):
+        alone = learn.shrunk_boosting(rows, "held", 0.3, 3, max_rounds=6, loss=loss)
+        assert np.array(found.history) == pytest.approx(np.array(alone.history))
+        assert [r.prediction for r in found.transform(rows).collect()] == pytest.approx([r.prediction for r in alone.transform(rows).collect()])
