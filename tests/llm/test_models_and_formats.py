@@ -126,8 +126,10 @@ def test_gradients_match_differences():
 
 def test_probabilities_of_all_ids_add_up_to_one():
     w = attention_scores.start_weights(np.arange(500))
-    logits, total, _ = attention_scores.forward(w, np.zeros((1, attention_scores.WINDOW), np.int64))
-    assert np.exp((logits - total)[0, 3][w["outputs"]] + w["share"]).sum() == pytest.approx(1, abs=1e-4)
+    w["branch"] = np.random.default_rng(3).normal(0, 3, w["branch"].shape).astype(np.float32)
+    texts = np.array([(7, 450, 3, i) for i in range(500)])
+    scores = attention_scores.id_scores(w, texts.reshape(-1), 4 * np.arange(1, 501))
+    assert np.exp(scores[3::4]).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_scores_and_held_out_accuracy(spark):
@@ -211,3 +213,16 @@ def test_attention_learns_what_only_context_tells():
     before, after = (attention_scores.id_scores(w, held, ends).mean() for w in (start, fitted))
     assert before == pytest.approx(-math.log(40), abs=0.1)
     assert after > before + 0.5
+
+
+def test_context_tells_rare_ids_apart():
+    """Six hundred ids of two kinds that never mix, each far too rare for an output of its own."""
+    rng = np.random.default_rng(4)
+    kinds = rng.integers(0, 2, 5000)
+    texts = rng.integers(0, 300, (5000, attention_scores.WINDOW)) + 300 * kinds[:, None]
+    start = attention_scores.start_weights(np.bincount(texts.reshape(-1), minlength=2000).astype(float))
+    ids, ends = texts[:4500].reshape(-1), np.arange(1, 4501) * attention_scores.WINDOW
+    fitted, _ = attention_scores.trained(start, ((inputs, ids[at], real) for inputs, at, real in attention_scores.windows(ids, ends, start, 32)))
+    before, after = (attention_scores.id_scores(w, texts[4500:].reshape(-1), ends[:500]).mean() for w in (start, fitted))
+    assert before == pytest.approx(-math.log(600), abs=0.1)
+    assert after > before + 0.4
